@@ -31,9 +31,10 @@ from starload.operators.staging import (
     stage,
     unparseable_dates,
 )
+from starload.plans import fresh
 from starload.plans import runs as R
 from starload.plans import validation
-from starload.plans.warehouse import read_stored, row_counts
+from starload.plans.warehouse import read_stored
 from starload.runtime import (
     INDEX_BUCKET_ROWS,
     consecutive_index,
@@ -557,13 +558,17 @@ def archive_processed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the four tables after each run when every run replaces them."""
-    inbox = _inbox(spark, folder)
-    outcomes = R.incremental_load(_stored(spark, folder), inbox, policy="refresh")
-    rows = []
-    for o in outcomes:
-        for table, n in row_counts(o.state).items():
-            rows.append((o.run, table, o.loaded, n))
+    """Row counts of the four tables after each run when every run replaces them.
+
+    Runs loaded onto empty tables do not depend on each other, so all runs are
+    built in one set-based pass; each loaded run's tables are written
+    partitioned by run, and a refused run keeps the previous run's tables.
+    """
+    m = _manifest(spark, folder)
+    stars = fresh.fresh_stars(_staged(spark, folder, by_run=True), m)
+    fresh.write_stars(stars, new_scratch_path(spark, "refresh"))
+    runs = sorted(r.batch_no for r in m.select("batch_no").distinct().collect())
+    rows = fresh.refresh_counts(stars, runs)
     return spark.createDataFrame(rows, "batch_no int, table string, replaced boolean, rows bigint")
 
 

@@ -44,6 +44,13 @@ class Inbox:
         return sorted(r.batch_no for r in self.manifest.select("batch_no").distinct().collect())
 
 
+def manifest_of(feed_files: DataFrame) -> DataFrame:
+    """The run manifest columns (see ``starload.sources.landed.manifest``)."""
+    from starload.sources.landed import manifest
+
+    return manifest(feed_files)
+
+
 def prepare_inbox(raw: DataFrame, manifest: DataFrame) -> Inbox:
     """Find rejected files and accepted lines once, and materialise both."""
     rejects = materialize(rejected_files(candidate_lines(raw)), "rejects")
@@ -115,7 +122,7 @@ def load_run(state: Warehouse, inbox: Inbox, batches: list[int], run: int,
     built = facts.build_fact_orders(staged, dims.clients, dims.products, dims.payments)
     appended = with_lineage(facts.facts_to_append(state.fact_orders(), built), run)
     path = f"{folder}/appended_facts"
-    appended.write.mode("errorifexists").parquet(path)
+    appended.write.mode("overwrite").parquet(path)
     appended = spark.read.parquet(path)
     new_facts = state.facts.unionByName(appended)
     outcome.loaded = True

@@ -80,7 +80,7 @@ def write_warehouse(state: Warehouse, folder: str | None = None) -> Warehouse:
     out = {}
     for name, df in state.tables().items():
         path = f"{folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         out[name] = spark.read.parquet(path)
     return Warehouse(out["dim_clients"], out["dim_products"], out["dim_payment"], out["fact_orders"])
 
