@@ -28,11 +28,13 @@ def csv_lines(raw: DataFrame) -> DataFrame:
 
 
 def is_long():
-    return F.col("n_fields") > F.col("n_header")
+    """The line has more fields than its file's header."""
+    return F.col("is_long")
 
 
 def is_short():
-    return F.col("n_fields") < F.col("n_header")
+    """The line ends before its file's last header column."""
+    return F.col("is_short")
 
 
 def with_null_tokens(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:

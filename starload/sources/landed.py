@@ -9,6 +9,7 @@ CSV inbox reader also produces, so every operator downstream is shared.
 
 Raw line frame columns: ``file_id``, ``file_name``, ``batch_no``, ``line_no``,
 ``n_header`` (fields in the file's header), ``n_fields`` (fields on the line),
+``is_long`` (more fields than the header), ``is_short`` (fewer fields),
 the sixteen feed columns and ``Notes`` as untouched text, and
 ``extra_fields`` (surplus fields of an over-long line, else null).
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starload.schema import TEXT_COLUMNS
 
-RAW_KEYS = ["file_id", "file_name", "batch_no", "line_no", "n_header", "n_fields"]
+RAW_KEYS = ["file_id", "file_name", "batch_no", "line_no", "n_header", "n_fields", "is_long", "is_short"]
 RAW_COLUMNS = RAW_KEYS + TEXT_COLUMNS + ["extra_fields"]
 
 
@@ -47,17 +48,26 @@ def raw_lines(feed_files: DataFrame, order_lines: DataFrame) -> DataFrame:
     The manifest has one row per file, so the planner broadcasts it by its
     measured size; the lines are never shuffled here.
     """
-    files = manifest(feed_files).select("file_id", "file_name", "batch_no", "n_header")
+    files = manifest(feed_files).select(
+        "file_id", "file_name", "batch_no", "n_header", F.try_element_at("layout", F.lit(-1)).alias("_last")
+    )
     present = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in TEXT_COLUMNS)
-    extra = F.coalesce(F.size("extra_fields"), F.lit(0))
-    lines = order_lines.select(
-        "file_id",
-        "line_no",
-        *TEXT_COLUMNS,
-        "extra_fields",
-        (present + extra).cast("int").alias("n_fields"),
+    lines = order_lines.select("file_id", "line_no", *TEXT_COLUMNS, "extra_fields")
+    last_value = None
+    for c in TEXT_COLUMNS:
+        last_value = (F.when(F.col("_last") == c, F.col(c)) if last_value is None
+                      else last_value.when(F.col("_last") == c, F.col(c)))
+    is_long = F.col("extra_fields").isNotNull()
+    is_short = ~is_long & (F.col("n_header") > 0) & last_value.isNull()
+    n_fields = (
+        F.when(is_long, F.col("n_header") + F.size("extra_fields"))
+        .when(is_short, present)
+        .otherwise(F.col("n_header"))
+    )
+    return lines.join(files, "file_id", "inner").select(
+        *RAW_COLUMNS[:5], n_fields.cast("int").alias("n_fields"), is_long.alias("is_long"),
+        is_short.alias("is_short"), *TEXT_COLUMNS, "extra_fields",
     )
-    return lines.join(files, "file_id", "inner").select(*RAW_COLUMNS)
 
 
 def raw_lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:
