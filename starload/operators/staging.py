@@ -79,10 +79,15 @@ def rejected_files(candidates: DataFrame) -> DataFrame:
 
 
 def accepted_lines(raw: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
-    """Lines that reach staging: CSV, not over-long, in a file without unreadable measures."""
+    """Lines that reach staging: CSV, not over-long, in a file without unreadable measures.
+
+    The rejects table (one row per bad file) is materialised once, so plans
+    that read the accepted lines several times (numbering, dedup) do not
+    re-scan the measures to find bad files.
+    """
     cands = candidate_lines(raw)
     if rejects is None:
-        rejects = rejected_files(cands)
+        rejects = materialize(rejected_files(cands), "rejected_files")
     bad = broadcast_if_small(rejects.select("file_id"))
     return cands.join(bad, "file_id", "left_anti")
 
