@@ -26,13 +26,17 @@ from starload.runtime import index_by_unique_long, scalar
 
 
 def max_key(stored: DataFrame, key: str) -> int:
-    """Largest stored surrogate key, 0 for an empty table."""
+    """Largest stored surrogate key, 0 for an empty table (one small job)."""
     return int(scalar(stored.agg(F.max(key)), 0))
 
 
+def next_key(stored: DataFrame, key: str):
+    """Column: the stored maximum key plus one, as a scalar subquery Spark runs once."""
+    return F.coalesce(stored.select(F.max(key)).scalar(), F.lit(0)) + F.lit(1)
+
+
 def _new_keys(new: DataFrame, order: str, key: str, stored: DataFrame) -> DataFrame:
-    start = max_key(stored, key) + 1
-    return index_by_unique_long(new, order, key, start=start)
+    return index_by_unique_long(new, order, key, start=next_key(stored, key))
 
 
 def product_changes(stored: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def load_run(state: Warehouse, inbox: Inbox, batches: list[int], run: int,
             dimensions.upsert_clients(state.clients, cands["clients"]),
             dimensions.upsert_products(state.products, cands["products"]),
             dimensions.insert_ignore_payments(state.payments, cands["payments"]),
-            state.facts.limit(0),
+            None,
         ),
         folder,
     )

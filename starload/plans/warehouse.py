@@ -24,7 +24,7 @@ class Warehouse:
     clients: DataFrame
     products: DataFrame
     payments: DataFrame
-    facts: DataFrame  # fact_orders columns + loaded_run
+    facts: DataFrame | None  # fact_orders columns + loaded_run
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -79,6 +79,9 @@ def write_warehouse(state: Warehouse, folder: str | None = None) -> Warehouse:
     folder = folder or new_scratch_path(spark, "warehouse")
     out = {}
     for name, df in state.tables().items():
+        if df is None:
+            out[name] = None
+            continue
         path = f"{folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         out[name] = spark.read.parquet(path)

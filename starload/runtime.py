@@ -92,6 +92,10 @@ def consecutive_index(
     per-bucket counts gets a running sum, which is joined back, and a window
     partitioned by bucket numbers the rows inside it.  ``order`` must be unique
     within a group.
+
+    The join and the window use the same keys, so one shuffle of the rows by
+    bucket serves both; the offsets table is one row per bucket.  ``start``
+    may be a Column, such as a scalar subquery over a stored table.
     """
     bnames = [f"_bucket{i}" for i in range(len(buckets))]
     b = df.select("*", *[c.alias(n) for c, n in zip(buckets, bnames)])
@@ -102,7 +106,7 @@ def consecutive_index(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    numbered = b.join(broadcast_if_small(offsets), keys, "inner")
+    numbered = b.join(offsets, keys, "inner")
     within = Window.partitionBy(*keys).orderBy(*order)
     first = start if isinstance(start, Column) else F.lit(start)
     return numbered.withColumn(
@@ -110,7 +114,7 @@ def consecutive_index(
     ).drop(*bnames, "_off")
 
 
-def index_by_unique_long(df: DataFrame, order: str, out: str, start: int = 0,
+def index_by_unique_long(df: DataFrame, order: str, out: str, start: int | Column = 0,
                          groups: Sequence[str] = ()) -> DataFrame:
     """``consecutive_index`` for a unique BIGINT order column such as RecordId."""
     return consecutive_index(
