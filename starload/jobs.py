@@ -56,8 +56,9 @@ def _accepted(spark, folder):
     return accepted_lines(_raw(spark, folder))
 
 
-def _staged(spark, folder, load_ts=None, by_run=False):
-    return stage(_accepted(spark, folder), load_ts=load_ts, by_run=by_run)
+def _staged(spark, folder, load_ts=None, by_run=False, persist=True):
+    """The staged batch; ``persist`` writes it once when several outputs read it."""
+    return stage(_accepted(spark, folder), load_ts=load_ts, by_run=by_run, persist=persist)
 
 
 def _stored(spark, folder):
@@ -232,19 +233,19 @@ def skip_bad_lines_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_clients(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.dedup_clients(_staged(spark, folder))
+    return dedup.dedup_clients(_staged(spark, folder, persist=False))
 
 
 def dedup_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.dedup_payments(_staged(spark, folder))
+    return dedup.dedup_payments(_staged(spark, folder, persist=False))
 
 
 def dedup_products(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.dedup_products(_staged(spark, folder))
+    return dedup.dedup_products(_staged(spark, folder, persist=False))
 
 
 def dedup_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.dedup_fact_orders(_staged(spark, folder))
+    return dedup.dedup_fact_orders(_staged(spark, folder, persist=False))
 
 
 def load_audit_counts(spark: SparkSession, folder: str, load_ts: _dt.datetime | None = None,
@@ -272,7 +273,7 @@ def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_table(spark, folder, "fact_orders")
-    return facts.check_unique(stored, dedup.dedup_fact_orders(_staged(spark, folder)))
+    return facts.check_unique(stored, dedup.dedup_fact_orders(_staged(spark, folder, persist=False)))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,7 +306,7 @@ def client_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_type_conflicts(_staged(spark, folder))
+    return reports.payment_type_conflicts(_staged(spark, folder, persist=False))
 
 
 def product_type_flips(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +315,7 @@ def product_type_flips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_address_moves(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.client_address_moves(dedup.dedup_clients(_staged(spark, folder)))
+    return reports.client_address_moves(dedup.dedup_clients(_staged(spark, folder, persist=False)))
 
 
 def feed_totals_by_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,33 +356,33 @@ def scan_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_dim_products(spark: SparkSession, folder: str) -> DataFrame:
     s = _stored(spark, folder)
-    return dimensions.upsert_products(s.products, dedup.dedup_products(_staged(spark, folder)))
+    return dimensions.upsert_products(s.products, dedup.dedup_products(_staged(spark, folder, persist=False)))
 
 
 def upsert_dim_clients(spark: SparkSession, folder: str) -> DataFrame:
     s = _stored(spark, folder)
-    return dimensions.upsert_clients(s.clients, dedup.dedup_clients(_staged(spark, folder)))
+    return dimensions.upsert_clients(s.clients, dedup.dedup_clients(_staged(spark, folder, persist=False)))
 
 
 def insert_ignore_dim_payment(spark: SparkSession, folder: str) -> DataFrame:
     s = _stored(spark, folder)
-    return dimensions.insert_ignore_payments(s.payments, dedup.dedup_payments(_staged(spark, folder)))
+    return dimensions.insert_ignore_payments(s.payments, dedup.dedup_payments(_staged(spark, folder, persist=False)))
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     s = _stored(spark, folder)
-    keyed = dimensions.assign_product_keys(s.products, dedup.dedup_products(_staged(spark, folder)))
+    keyed = dimensions.assign_product_keys(s.products, dedup.dedup_products(_staged(spark, folder, persist=False)))
     return keyed.select("product_name", "product_key", "is_new")
 
 
 def ignored_payment_updates(spark: SparkSession, folder: str) -> DataFrame:
     s = _stored(spark, folder)
-    return dimensions.ignored_payment_updates(s.payments, dedup.dedup_payments(_staged(spark, folder)))
+    return dimensions.ignored_payment_updates(s.payments, dedup.dedup_payments(_staged(spark, folder, persist=False)))
 
 
 def client_dimension_refresh_report(spark: SparkSession, folder: str) -> DataFrame:
     s = _stored(spark, folder)
-    ch = dimensions.client_changes(s.clients, dedup.dedup_clients(_staged(spark, folder)))
+    ch = dimensions.client_changes(s.clients, dedup.dedup_clients(_staged(spark, folder, persist=False)))
     new = F.col("client_key").isNull()
     moved = F.col("has_candidate") & ~F.col("stored_address").eqNullSafe(F.col("new_address"))
     return ch.filter(new | moved).select(
@@ -394,7 +395,7 @@ def client_dimension_refresh_report(spark: SparkSession, folder: str) -> DataFra
 
 def product_dimension_refresh_report(spark: SparkSession, folder: str) -> DataFrame:
     s = _stored(spark, folder)
-    keyed = dimensions.assign_product_keys(s.products, dedup.dedup_products(_staged(spark, folder)))
+    keyed = dimensions.assign_product_keys(s.products, dedup.dedup_products(_staged(spark, folder, persist=False)))
     changed = F.col("has_candidate") & ~F.col("stored_type").eqNullSafe(F.col("new_type"))
     return keyed.filter(F.col("is_new") | changed).select(
         "product_name",

@@ -83,11 +83,28 @@ def stage_run(inbox: Inbox, batches: list[int], run: int,
     return stage(lines, load_ts=load_ts)
 
 
-def run_rules(staged: DataFrame, candidates, inbox: Inbox, batches: list[int], run: int) -> list[Row]:
+def run_rules(staged: DataFrame, candidates, inbox: Inbox, batches: list[int], run: int,
+              stored_facts: DataFrame | None = None) -> tuple[list[Row], int]:
+    """The run's rule table and, against ``stored_facts``, its number of append conflicts.
+
+    Both come back from one job: the conflict count rides along as one more
+    row of the small rule table.
+    """
     man = inbox.manifest.filter(F.col("batch_no").isin(batches)).withColumn("batch_no", F.lit(run))
     runs = staged.sparkSession.createDataFrame([(run,)], "batch_no int")
-    viol = validation.rule_violations(staged, candidates, man)
-    return validation.rule_table(runs, viol).collect()
+    table = validation.rule_table(runs, validation.rule_violations(staged, candidates, man))
+    if stored_facts is not None:
+        conflicts = (
+            facts.append_status(stored_facts, candidates["facts"])
+            .filter(F.col("status") == "conflict")
+            .agg(F.count(F.lit(1)).alias("violations"))
+            .select(F.lit(run).alias("batch_no"), F.lit("_conflict").alias("rule"), "violations",
+                    F.lit(True).alias("blocking"), F.lit(True).alias("loaded"))
+        )
+        table = table.unionByName(conflicts)
+    rows = table.collect()
+    n_conflicts = sum(r.violations for r in rows if r.rule == "_conflict")
+    return [r for r in rows if r.rule != "_conflict"], n_conflicts
 
 
 def load_run(state: Warehouse, inbox: Inbox, batches: list[int], run: int,
@@ -99,14 +116,10 @@ def load_run(state: Warehouse, inbox: Inbox, batches: list[int], run: int,
     """
     staged = stage_run(inbox, batches, run, load_ts)
     cands = load_candidates(staged, ["batch_no"])
-    rules = run_rules(staged, cands, inbox, batches, run)
-    outcome = RunOutcome(run, batches, False, rules, 0, state)
+    rules, conflicts = run_rules(staged, cands, inbox, batches, run, state.fact_orders())
+    outcome = RunOutcome(run, batches, False, rules, conflicts, state)
     if outcome.blocking_rules():
         return outcome
-    status = facts.append_status(state.fact_orders(), cands["facts"])
-    outcome.conflicts = status.filter(F.col("status") == "conflict").limit(1).count()
-    if outcome.conflicts:
-        return outcome
 
     spark = staged.sparkSession
     folder = folder or new_scratch_path(spark, f"run-{run}")
