@@ -14,11 +14,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions import dates, measures, text
-from starload.runtime import INDEX_BUCKET_ROWS, broadcast_if_small, consecutive_index, materialize
+from starload.runtime import INDEX_BUCKET_ROWS, broadcast_if_small, materialize
 from starload.schema import FEED_COLUMNS, TEXT_COLUMNS
 
 
@@ -95,17 +95,40 @@ def accepted_lines(raw: DataFrame, rejects: DataFrame | None = None) -> DataFram
 def number_records(accepted: DataFrame, by_run: bool = False) -> DataFrame:
     """Add ``RecordId``: 0..n-1 in order of file name (code point) then line number.
 
-    With ``by_run`` the numbering restarts for each ``batch_no``.  Files are cut
-    into buckets of at most ``INDEX_BUCKET_ROWS`` line numbers so no task ever
-    numbers more than one bucket, however large a file is.
+    With ``by_run`` the numbering restarts for each ``batch_no``.
+
+    ``line_no`` is a line's position in its file, so lines are cut into
+    buckets of ``INDEX_BUCKET_ROWS`` consecutive positions per file.  A small
+    table of per-bucket counts and first positions gets a running sum in
+    arrival order.  In a bucket where no line was dropped the number is plain
+    arithmetic (offset + position - first position), so those lines are never
+    shuffled; only buckets with a gap (a dropped over-long line) are numbered
+    by a window partitioned by bucket.
     """
-    return consecutive_index(
-        accepted,
-        order=["file_name", "line_no"],
-        buckets=[F.col("file_name"), F.floor(F.col("line_no") / INDEX_BUCKET_ROWS)],
-        out="RecordId",
-        groups=["batch_no"] if by_run else [],
+    groups = ["batch_no"] if by_run else []
+    bucket = F.floor((F.col("line_no") - 1) / INDEX_BUCKET_ROWS)
+    keys = groups + ["file_name", "_bucket"]
+    b = accepted.withColumn("_bucket", bucket)
+    stats = b.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi")
+    )
+    before = Window.partitionBy(*groups).orderBy("file_name", "_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = stats.select(
+        *keys, "_lo",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        (F.col("_n") == F.col("_hi") - F.col("_lo") + 1).alias("_dense"),
+    )
+    j = b.join(broadcast_if_small(offsets), keys, "inner")
+    dense = j.filter(F.col("_dense")).withColumn(
+        "RecordId", (F.col("_off") + F.col("line_no") - F.col("_lo")).cast("bigint")
+    )
+    within = Window.partitionBy(*keys).orderBy("line_no")
+    gappy = j.filter(~F.col("_dense")).withColumn(
+        "RecordId", (F.col("_off") + F.row_number().over(within) - 1).cast("bigint")
     )
+    return dense.unionByName(gappy).drop("_bucket", "_lo", "_off", "_dense")
 
 
 def transform(numbered: DataFrame, load_ts: _dt.datetime | None = None,

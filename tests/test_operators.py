@@ -192,3 +192,22 @@ def test_consecutive_index_is_gap_free_across_buckets(spark):
     out = consecutive_index(df, ["k"], [F.floor(F.col("k") / 37)], "i", start=5)
     got = sorted((r.k, r.i) for r in out.collect())
     assert got == [(k, k + 5) for k in range(1000)]
+
+
+def test_record_numbers_match_brute_force_with_small_buckets(spark, monkeypatch):
+    import starload.operators.staging as staging
+
+    monkeypatch.setattr(staging, "INDEX_BUCKET_ROWS", 4)
+    rows = []
+    for fid, name in ((1, "b.csv"), (2, "a.csv"), (3, "c+d.csv")):
+        for n in range(1, 30):
+            if (n * fid) % 7 != 3:  # lines dropped earlier leave gaps in positions
+                rows.append((fid, name, 1 + fid % 2, n))
+    df = spark.createDataFrame(rows, "file_id bigint, file_name string, batch_no int, line_no bigint")
+    got = {(r.file_id, r.line_no): r.RecordId for r in staging.number_records(df).collect()}
+    expected = {(f, n): i for i, (_, n, f) in enumerate(sorted((nm, n, f) for f, nm, _, n in rows))}
+    assert got == expected
+    by_run = {(r.file_id, r.line_no): r.RecordId for r in staging.number_records(df, by_run=True).collect()}
+    for run in (1, 2):
+        mine = sorted((nm, n, f) for f, nm, b, n in rows if b == run)
+        assert {(f, n): by_run[(f, n)] for _, n, f in mine} == {(f, n): i for i, (_, n, f) in enumerate(mine)}
