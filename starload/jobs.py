@@ -540,6 +540,21 @@ def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
     return _run_outputs(outcomes, initial)
 
 
+def incremental_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run of the run-by-run load: the runs it held, whether it loaded,
+    the blocking rules that fired and the facts it appended, for the operators' log."""
+    initial = _stored(spark, folder)
+    outcomes = R.incremental_load(initial, _inbox(spark, folder), policy="carry")
+    rows = [
+        (o.run, ",".join(str(b) for b in o.batches), o.loaded, ",".join(o.blocking_rules()),
+         o.appended.count() if o.appended is not None else 0)
+        for o in outcomes
+    ]
+    return spark.createDataFrame(
+        rows, "batch_no int, runs_held string, loaded boolean, blocking_rules string, appended bigint"
+    )
+
+
 def load_runs_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     initial = _stored(spark, folder)
     inbox = _inbox(spark, folder)
