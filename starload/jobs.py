@@ -588,6 +588,20 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "batch_no int, table string, replaced boolean, rows bigint")
 
 
+def fresh_star_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, quantity and lines by run, product type and currency, from the star
+    each delivery run builds alone from its own files (refused runs give no rows)."""
+    stars = fresh.fresh_stars(_staged(spark, folder, by_run=True), _manifest(spark, folder))
+    run = ["batch_no"]
+    j = stars.facts.join(stars.products.select(*run, "product_key", "product_type"), run + ["product_key"]) \
+        .join(stars.payments.select(*run, "payment_key", "currency"), run + ["payment_key"])
+    return j.groupBy(F.col("batch_no").cast("int").alias("batch_no"), "product_type", "currency").agg(
+        F.sum("total_price").cast("decimal(20,2)").alias("revenue"),
+        F.sum("product_quantity").cast("bigint").alias("quantity"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def replay_batch_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """Each run loaded twice onto the stored tables: the second load changes nothing."""
     initial = _stored(spark, folder)

@@ -385,6 +385,31 @@ UNION ALL SELECT 'payments', count(*) FROM (SELECT DISTINCT PaymentBillingCode F
 UNION ALL SELECT 'products', count(*) FROM (SELECT DISTINCT ProductName, ProductType FROM staged)
 UNION ALL SELECT 'facts', count(*) FROM dfacts"""
 
+# Every run alone: numbered within the run, candidates per run, keys within the run.
+FRESH_STAR_REVENUE_SQL = "WITH " + CANDIDATE_LINES_CTE + """,
+runl AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_no ORDER BY file_name, line_no) - 1 AS RecordId
+  FROM acc
+), ptype AS (
+  SELECT batch_no, ProductName, arg_max_null(ProductType, RecordId) AS product_type FROM (
+    SELECT * FROM runl WHERE ProductName IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY batch_no, ProductName, ProductType ORDER BY RecordId) = 1)
+  GROUP BY ALL
+), pcur AS (
+  SELECT batch_no, PaymentBillingCode, Currency FROM runl WHERE PaymentBillingCode IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY batch_no, PaymentBillingCode ORDER BY RecordId) = 1
+), f AS (
+  SELECT * FROM runl
+  WHERE ClientName IS NOT NULL AND ProductName IS NOT NULL AND PaymentBillingCode IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY batch_no, OrderNumber, unit_price, product_quantity, total_price ORDER BY RecordId) = 1
+)
+SELECT f.batch_no, p.product_type, c.Currency AS currency,
+       CAST(sum(TRY_CAST(f.total_price AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(f.product_quantity) AS BIGINT) AS quantity, count(*) AS lines
+FROM f JOIN ptype p USING (batch_no, ProductName) JOIN pcur c USING (batch_no, PaymentBillingCode)
+GROUP BY ALL"""
+
 REFERENCE_SQL = {
     "add_record_id": ADD_RECORD_ID_SQL,
     "cast_measures": CAST_MEASURES_SQL,

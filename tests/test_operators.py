@@ -211,3 +211,17 @@ def test_record_numbers_match_brute_force_with_small_buckets(spark, monkeypatch)
     for run in (1, 2):
         mine = sorted((nm, n, f) for f, nm, b, n in rows if b == run)
         assert {(f, n): by_run[(f, n)] for _, n, f in mine} == {(f, n): i for i, (_, n, f) in enumerate(mine)}
+
+
+def test_fresh_star_revenue_matches_reference_sql_on_loaded_runs(spark, data_dir):
+    import os
+
+    from starload.reference_sql import FRESH_STAR_REVENUE_SQL
+    from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+
+    folder = os.path.join(data_dir, "sf0.001")
+    loaded = {r.batch_no for r in jobs.validated_load(spark, folder).filter("loaded").collect()}
+    got = rows_of_spark(jobs.fresh_star_revenue(spark, folder))
+    _, expected = rows_of_duck(duck(folder), FRESH_STAR_REVENUE_SQL)
+    only_spark, only_sql = diff(got, [r for r in expected if r[0] in loaded])
+    assert loaded and not only_spark and not only_sql, (only_spark[:3], only_sql[:3])
