@@ -385,6 +385,64 @@ UNION ALL SELECT 'payments', count(*) FROM (SELECT DISTINCT PaymentBillingCode F
 UNION ALL SELECT 'products', count(*) FROM (SELECT DISTINCT ProductName, ProductType FROM staged)
 UNION ALL SELECT 'facts', count(*) FROM dfacts"""
 
+_CANDIDATES = """
+c_clients AS (
+  SELECT RecordId, client_name, DeliveryAddress AS delivery_address, DeliveryCity AS delivery_city,
+         DeliveryPostcode AS delivery_postcode, DeliveryCountry AS delivery_country,
+         DeliveryContactNumber AS delivery_contact_number
+  FROM staged
+  QUALIFY row_number() OVER (
+    PARTITION BY client_name, DeliveryAddress, DeliveryCity, DeliveryPostcode, DeliveryCountry,
+                 DeliveryContactNumber ORDER BY RecordId) = 1
+), c_payments AS (
+  SELECT RecordId, PaymentBillingCode AS payment_billing_code, PaymentType AS payment_type,
+         payment_date, Currency AS currency
+  FROM staged QUALIFY row_number() OVER (PARTITION BY PaymentBillingCode ORDER BY RecordId) = 1
+), c_products AS (
+  SELECT RecordId, ProductName AS product_name, ProductType AS product_type
+  FROM staged QUALIFY row_number() OVER (PARTITION BY ProductName, ProductType ORDER BY RecordId) = 1
+)"""
+
+
+def _null_rows(output: str, table: str, cols: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{output}' AS output, RecordId, '{c}' AS column FROM {table} WHERE {c} IS NULL" for c in cols
+    )
+
+
+CHECK_NOT_NULL_SQL = "WITH " + STAGED_CTE + "," + _DEDUP_FACTS + "," + _CANDIDATES + "\n" + "\nUNION ALL\n".join([
+    _null_rows("clients", "c_clients", ["client_name", "delivery_address", "delivery_city",
+                                        "delivery_postcode", "delivery_country"]),
+    _null_rows("payments", "c_payments", ["payment_billing_code", "payment_type", "payment_date", "currency"]),
+    _null_rows("products", "c_products", ["product_name", "product_type"]),
+    _null_rows("facts", "dfacts", ["order_number", "unit_price", "product_quantity", "total_price"]),
+])
+
+
+def _long_rows(output: str, table: str, cols: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{output}' AS output, RecordId, '{c}' AS column, 'length' AS problem FROM {table} "
+        f"WHERE length({c}) > 255" for c in cols
+    )
+
+
+def _money_rows(c: str) -> str:
+    return (
+        f"SELECT 'facts', RecordId, '{c}', 'overflow' FROM dfacts WHERE {c} > 99999999.99\n"
+        f"UNION ALL SELECT 'facts', RecordId, '{c}', 'rounding' FROM dfacts "
+        f"WHERE CAST({c} AS DECIMAL(38,10)) <> round(CAST({c} AS DECIMAL(38,10)), 2)"
+    )
+
+
+CHECK_TYPE_BOUNDS_SQL = "WITH " + STAGED_CTE + "," + _DEDUP_FACTS + "," + _CANDIDATES + "\n" + "\nUNION ALL\n".join([
+    _long_rows("clients", "c_clients", ["client_name", "delivery_address", "delivery_city",
+                                        "delivery_postcode", "delivery_country", "delivery_contact_number"]),
+    _long_rows("payments", "c_payments", ["payment_billing_code", "payment_type", "currency"]),
+    _long_rows("products", "c_products", ["product_name", "product_type"]),
+    _money_rows("unit_price"),
+    _money_rows("total_price"),
+])
+
 # Every run alone: numbered within the run, candidates per run, keys within the run.
 FRESH_STAR_REVENUE_SQL = "WITH " + CANDIDATE_LINES_CTE + """,
 runl AS (
@@ -448,4 +506,6 @@ REFERENCE_SQL = {
     "ignored_payment_updates": IGNORED_PAYMENT_UPDATES_SQL,
     "append_fact_orders": APPEND_FACT_ORDERS_SQL,
     "load_audit_counts": LOAD_AUDIT_COUNTS_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_type_bounds": CHECK_TYPE_BOUNDS_SQL,
 }
