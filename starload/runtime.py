@@ -68,6 +68,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that arrived in fewer splits than half the cluster's cores.
+
+    A small input stored as one large row group reads as a single task, and
+    every narrow step after it (token nulling, parsing, numbering) would run
+    on one core.  Large inputs arrive in many splits and are left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < target:
+        return df.repartition(target)
+    return df
+
+
 def scalar(df: DataFrame, default=None):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.runtime import spread_if_narrow
 from starload.schema import TEXT_COLUMNS
 
 RAW_KEYS = ["file_id", "file_name", "batch_no", "line_no", "n_header", "n_fields", "is_long", "is_short"]
@@ -52,7 +53,7 @@ def raw_lines(feed_files: DataFrame, order_lines: DataFrame) -> DataFrame:
         "file_id", "file_name", "batch_no", "n_header", F.try_element_at("layout", F.lit(-1)).alias("_last")
     )
     present = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in TEXT_COLUMNS)
-    lines = order_lines.select("file_id", "line_no", *TEXT_COLUMNS, "extra_fields")
+    lines = spread_if_narrow(order_lines.select("file_id", "line_no", *TEXT_COLUMNS, "extra_fields"))
     last_value = None
     for c in TEXT_COLUMNS:
         last_value = (F.when(F.col("_last") == c, F.col(c)) if last_value is None
