@@ -581,8 +581,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     partitioned by run, and a refused run keeps the previous run's tables.
     """
     m = _manifest(spark, folder)
-    stars = fresh.fresh_stars(_staged(spark, folder, by_run=True), m)
-    fresh.write_stars(stars, new_scratch_path(spark, "refresh"))
+    stars = fresh.fresh_stars(_staged(spark, folder, by_run=True), m, new_scratch_path(spark, "refresh"))
     runs = sorted(r.batch_no for r in m.select("batch_no").distinct().collect())
     rows = fresh.refresh_counts(stars, runs)
     return spark.createDataFrame(rows, "batch_no int, table string, replaced boolean, rows bigint")
