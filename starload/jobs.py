@@ -608,7 +608,7 @@ def replay_batch_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for run in inbox.runs():
         first = R.load_run(initial, inbox, [run], run)
-        second = R.load_run(first.state, inbox, [run], run)
+        second = R.load_run(first.state, inbox, [run], run, staged=first.staged)
         a, b = first.state.tables(), second.state.tables()
         for table in a:
             ta = a[table].drop("loaded_run")

@@ -67,6 +67,7 @@ class RunOutcome:
     conflicts: int
     state: Warehouse
     appended: DataFrame | None = None
+    staged: DataFrame | None = None
     notes: list[str] = field(default_factory=list)
 
     def blocking_rules(self) -> list[str]:
@@ -108,16 +109,19 @@ def run_rules(staged: DataFrame, candidates, inbox: Inbox, batches: list[int], r
 
 
 def load_run(state: Warehouse, inbox: Inbox, batches: list[int], run: int,
-             load_ts: _dt.datetime | None = None, folder: str | None = None) -> RunOutcome:
+             load_ts: _dt.datetime | None = None, folder: str | None = None,
+             staged: DataFrame | None = None) -> RunOutcome:
     """Load the accepted lines of ``batches`` as run ``run`` onto ``state``.
 
     Validates everything first; only an accepted run writes, and it writes
-    all four tables to a new folder.
+    all four tables to a new folder.  ``staged`` passes in the run's staged
+    batch when it was already numbered (loading the same run again).
     """
-    staged = stage_run(inbox, batches, run, load_ts)
+    if staged is None:
+        staged = stage_run(inbox, batches, run, load_ts)
     cands = load_candidates(staged, ["batch_no"])
     rules, conflicts = run_rules(staged, cands, inbox, batches, run, state.fact_orders())
-    outcome = RunOutcome(run, batches, False, rules, conflicts, state)
+    outcome = RunOutcome(run, batches, False, rules, conflicts, state, staged=staged)
     if outcome.blocking_rules():
         return outcome
 
