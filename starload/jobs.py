@@ -281,11 +281,21 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.foreign_key_violations(s.fact_orders(), s.clients, s.products, s.payments)
 
 
-def validated_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality gate of every run, each loaded alone onto empty tables, in one pass."""
+def validated_load(spark: SparkSession, folder: str, report_dir: str | None = None) -> DataFrame:
+    """Quality gate of every run, each loaded alone onto empty tables, in one pass.
+
+    The violating candidate rows (nulls in NOT NULL columns, text and money
+    out of bounds) are written per run to ``report_dir`` as the gate's report.
+    """
     staged = _staged(spark, folder, by_run=True)
     m = _manifest(spark, folder)
     cands = dedup.load_candidates(staged, ["batch_no"])
+    report = quality.not_null_violations(cands, ["batch_no"]).withColumn("problem", F.lit("null")).unionByName(
+        quality.type_bound_violations(cands, ["batch_no"])
+    )
+    report.write.mode("overwrite").partitionBy("batch_no").parquet(
+        report_dir or new_scratch_path(spark, "violations")
+    )
     viol = validation.rule_violations(staged, cands, m)
     return validation.rule_table(m, viol)
 
