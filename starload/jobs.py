@@ -293,7 +293,7 @@ def validated_load(spark: SparkSession, folder: str, report_dir: str | None = No
     report = quality.not_null_violations(cands, ["batch_no"]).withColumn("problem", F.lit("null")).unionByName(
         quality.type_bound_violations(cands, ["batch_no"])
     )
-    report.write.mode("overwrite").partitionBy("batch_no").parquet(
+    report.write.mode("errorifexists").partitionBy("batch_no").parquet(
         report_dir or new_scratch_path(spark, "violations")
     )
     viol = validation.rule_violations(staged, cands, m)

@@ -1,6 +1,6 @@
 """Dimension upserts without MERGE: set-based joins of candidates to the stored table.
 
-Candidates arrive deduplicated (see ``dedup``), and the reference order of
+Candidates arrive deduplicated (see ``dedup``), and the order of
 application is RecordId, so "the last candidate" is the one with the largest
 RecordId.  Stored rows keep their surrogate keys; new members get keys after
 the stored maximum, in order of their first candidate, numbered without a
