@@ -152,7 +152,7 @@ def identify(documents: DataFrame, model: LanguageModel, text_column: str = "tex
     added = ["lang_pred", "score", "rejected"]
     shared = documents.sparkSession.sparkContext.broadcast(model)
     schema = documents.drop(*added).schema
-    names = schema.names
+    names = list(schema.names)
     schema = schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

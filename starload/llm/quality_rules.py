@@ -180,11 +180,15 @@ def keep_good(documents: DataFrame, labels: DataFrame, stratum: str = "lang", id
     """The documents that pass, with their own columns.
 
     Texts are measured a second time where they lie, which is cheaper than
-    moving them to join with the first measures.
+    moving them to join with the first measures. The explode keeps the
+    optimizer from moving the filter below the measures, which would repeat
+    their expressions over and over.
     """
     good = labels.where(F.col(label_column) == 1).select(id_column).distinct()
     columns = [id_column, stratum, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     measured = reliable(measure(documents.select(id_column, stratum, text_column), text_column).select(*columns)
                         .join(good, id_column, "left_semi"))
     cutoffs = choose_cutoffs(measured, good, stratum, id_column)
-    return apply_cutoffs(measure(documents, text_column), cutoffs, stratum).where("kept").select(*documents.columns)
+    judged = apply_cutoffs(measure(documents, text_column), cutoffs, stratum)
+    return (judged.select(*documents.columns, F.explode_outer(F.array("kept")).alias("_pass"))
+            .where("_pass").drop("_pass"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 
 from starload.llm.common import chunks, texts_of
 from starload.llm.token_counts import PRE_TOKEN, SPACE
@@ -283,8 +284,8 @@ def sample_segmentations(documents: DataFrame, model_file: str, samples: int = 2
     documents.sparkSession.sparkContext.addFile(model_file)
     file_name = model_file.rsplit("/", 1)[-1]
     schema = documents.drop(*added).schema
-    names = schema.names
-    schema = (schema.add("sample", "int").add("tokens", "array<int>").add("log_prob", "double")
+    names = list(schema.names)
+    schema = (schema.add("sample", "integer").add("tokens", ArrayType(IntegerType())).add("log_prob", "double")
               .add("log_inclusion", "double"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,7 +321,7 @@ def decode_tokens(rows: DataFrame, model_file: str, tokens_column: str = "tokens
     rows.sparkSession.sparkContext.addFile(model_file)
     file_name = model_file.rsplit("/", 1)[-1]
     schema = rows.drop(text_column).schema
-    names = schema.names
+    names = list(schema.names)
     schema = schema.add(text_column, "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -179,7 +179,7 @@ def count_tokens(documents: DataFrame, model_file: str, text_column: str = "text
     documents.sparkSession.sparkContext.addFile(model_file)
     file_name = model_file.rsplit("/", 1)[-1]
     schema = documents.drop(*added, text_column).schema
-    names = schema.names
+    names = list(schema.names)
     schema = schema.add("n_bytes", "long").add("n_tokens", "long").add("over_limit", "boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
