@@ -48,12 +48,12 @@ def bounded_sample(rows: DataFrame, key: str, stratum: str, most: int) -> DataFr
     return rows.where(draw < share)
 
 
-def chunks(texts: Sequence[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about ``CHUNK_CHARS``; a longer text is a
-    range of its own."""
+def chunks(texts: Sequence[str], most: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts of at most ``most`` code points together; a
+    longer text is a range of its own."""
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > CHUNK_CHARS:
+        if size and size + len(text) > most:
             yield start, i
             start, size = i, 0
         size += len(text)

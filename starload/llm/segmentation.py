@@ -27,7 +27,12 @@ from starload.llm.common import chunks, texts_of
 from starload.llm.token_counts import PRE_TOKEN, SPACE
 
 #: Lattice edges a task remembers before it starts anew.
-REMEMBERED = 6_000_000
+REMEMBERED = 2_000_000
+#: Code points of texts, and of new words, handled at a time. A place in a word
+#: has about five edges, and each takes some hundred bytes while it is built.
+TEXT_CHARS, WORD_CHARS = 250_000, 50_000
+#: Rows of a batch handled at a time.
+ROWS = 500
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -54,14 +59,11 @@ class Lattices:
     def __init__(self, model_file: str, sharpness: float):
         library = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.byte, branches, ends = {}, {}, {}
-        self.decoded: list[bytes] = [b""] * library.vocab_size()
         for i in range(library.vocab_size()):
             piece = library.id_to_piece(i)
             if library.is_byte(i):
                 self.byte[int(piece[3:5], 16)] = i
-                self.decoded[i] = bytes([int(piece[3:5], 16)])
             elif not (library.is_control(i) or library.is_unknown(i)):
-                self.decoded[i] = piece.replace(SPACE, " ").encode()
                 node = 0
                 for c in piece:
                     node = branches.setdefault((node << 21) + ord(c), len(branches) + 1)
@@ -234,11 +236,13 @@ class Sampler:
     def encode(self, texts: list[str], keys: np.ndarray) -> list[list[tuple[np.ndarray, float, float]]]:
         """For each text its samples: token numbers, log-probability, log chance."""
         lattices, out = self.lattices, []
-        for start, end in chunks(texts):
+        for start, end in chunks(texts, TEXT_CHARS):
             if len(lattices.reach) > REMEMBERED:
                 lattices.clear()
             words = [PRE_TOKEN.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[start:end]]
-            lattices.add([w for w in dict.fromkeys(w for row in words for w in row) if w not in lattices.start])
+            new = [w for w in dict.fromkeys(w for row in words for w in row) if w not in lattices.start]
+            for first, last in chunks(new, WORD_CHARS):
+                lattices.add(new[first:last])
             states = np.array([lattices.start[w] for row in words for w in row], dtype=np.int64)
             size = np.array([len(row) for row in words], dtype=np.int64)
             place = np.arange(len(states)) - np.repeat(np.cumsum(size) - size, size)
@@ -264,9 +268,20 @@ class Sampler:
                 [p] if p >= 0 else [self.lattices.byte[b] for b in chr(-1 - p).encode()])], dtype=np.int64)
         return pieces
 
+
+class Decoder:
+    def __init__(self, model_file: str):
+        library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self.spelling = [b""] * library.vocab_size()
+        for i in range(library.vocab_size()):
+            if library.is_byte(i):
+                self.spelling[i] = bytes([int(library.id_to_piece(i)[3:5], 16)])
+            elif not (library.is_control(i) or library.is_unknown(i)):
+                self.spelling[i] = library.id_to_piece(i).replace(SPACE, " ").encode()
+
     def decode(self, tokens: np.ndarray) -> str:
         """The text of token numbers; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.lattices.decoded.__getitem__, tokens.tolist()))[1:].decode("utf-8", "replace")
+        return b"".join(map(self.spelling.__getitem__, tokens.tolist()))[1:].decode("utf-8", "replace")
 
 
 def sample_segmentations(documents: DataFrame, model_file: str, samples: int = 2, sharpness: float = 1.0,
@@ -291,8 +306,8 @@ def sample_segmentations(documents: DataFrame, model_file: str, samples: int = 2
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(SparkFiles.get(file_name), samples, sharpness)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
                 ids = batch.column(id_column).to_pylist()
                 keys = np.array([hash_of(i, seed) for i in ids], dtype=np.uint64)
                 found = sampler.encode(texts_of(batch, text_column), keys)
@@ -325,10 +340,12 @@ def decode_tokens(rows: DataFrame, model_file: str, tokens_column: str = "tokens
     schema = schema.add(text_column, "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(SparkFiles.get(file_name), 1, 1.0)
-        for batch in batches:
-            texts = [sampler.decode(t.values.to_numpy()) if t.is_valid else None for t in batch.column(tokens_column)]
-            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(texts, pa.string())],
-                                             names=schema.names)
+        decoder = Decoder(SparkFiles.get(file_name))
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
+                texts = [decoder.decode(t.values.to_numpy()) if t.is_valid else None for t in batch.column(tokens_column)]
+                yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(texts, pa.string())],
+                                                 names=schema.names)
 
     return rows.mapInArrow(run, schema)
