@@ -42,6 +42,10 @@ def decoded_file_name(encoded_name: Column) -> Column:
 
 
 def csv_field_count(line: Column) -> Column:
-    """Number of comma-separated fields of one CSV line, quoted commas ignored."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
+    """Number of comma-separated fields of one CSV line, quoted commas ignored.
+
+    A doubled quote inside a field reads as the end of one quoted run and the
+    start of the next, which leaves the count as it is.
+    """
+    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
     return F.length(F.regexp_replace(unquoted, "[^,]", "")) + F.lit(1)

@@ -114,7 +114,7 @@ def load_run(state: Warehouse, inbox: Inbox, batches: list[int], run: int,
     """Load the accepted lines of ``batches`` as run ``run`` onto ``state``.
 
     Validates everything first; only an accepted run writes, and it writes
-    all four tables to a new folder.  ``staged`` passes in the run's staged
+    all four tables to a new folder.  A run without lines leaves the state as it is.  ``staged`` passes in the run's staged
     batch when it was already numbered (loading the same run again).
     """
     if staged is None:
@@ -122,7 +122,7 @@ def load_run(state: Warehouse, inbox: Inbox, batches: list[int], run: int,
     cands = load_candidates(staged, ["batch_no"])
     rules, conflicts = run_rules(staged, cands, inbox, batches, run, state.fact_orders())
     outcome = RunOutcome(run, batches, False, rules, conflicts, state, staged=staged)
-    if outcome.blocking_rules():
+    if outcome.blocking_rules() or staged.isEmpty():
         return outcome
 
     spark = staged.sparkSession

@@ -27,10 +27,10 @@ RULES = {
 
 
 def payment_column_missing(manifest: DataFrame, groups: Sequence[str] = ("batch_no",)) -> DataFrame:
-    """Per run: 1 when it has CSV files with a header and none has a PaymentDate column."""
-    csv = manifest.filter(F.col("file_name").endswith(".csv") & (F.col("n_header") > 0))
-    return csv.groupBy(*groups).agg(
-        F.when(~F.bool_or(F.array_contains("layout", "PaymentDate")), 1).otherwise(0)
+    """Per run: 1 when none of its CSV files has a PaymentDate column, 0 otherwise."""
+    has = F.col("file_name").endswith(".csv") & F.coalesce(F.array_contains("layout", "PaymentDate"), F.lit(False))
+    return manifest.groupBy(*groups).agg(
+        F.when(~F.bool_or(has), 1).otherwise(0)
         .cast("bigint").alias("violations")
     )
 
