@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 from math import log
 
 import numpy as np
@@ -27,12 +28,16 @@ from starload.llm.common import chunks, texts_of
 from starload.llm.token_counts import PRE_TOKEN, SPACE
 
 #: Lattice edges a task remembers before it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 4_000_000
 #: Code points of texts, and of new words, handled at a time. A place in a word
 #: has about five edges, and each takes some hundred bytes while it is built.
 TEXT_CHARS, WORD_CHARS = 250_000, 50_000
 #: Rows of a batch handled at a time.
 ROWS = 500
+#: The perturbations that ``uniform`` can give differ by less than this.
+SPREAD = 42
+#: Equal parts of a place's probability for which the edge to start from is noted.
+PARTS = 8
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -45,15 +50,36 @@ def uniform(key: np.ndarray, *parts: np.ndarray | int) -> np.ndarray:
     """Numbers in (0, 1) that depend on a row's key and a position only."""
     for part in parts:
         key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + np.asarray(part).astype(np.uint64) + np.uint64(1))
-    return ((key >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
+    return ((key >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
+
+
+class Column:
+    """An array that grows at its end in constant time for each value."""
+
+    def __init__(self, kind: type):
+        self.room, self.size = np.empty(1024, dtype=kind), 0
+
+    def extend(self, values: np.ndarray) -> None:
+        size = self.size + len(values)
+        if size > len(self.room):
+            room = np.empty(size + size // 2, dtype=self.room.dtype)
+            room[: self.size] = self.values
+            self.room = room
+        self.room[self.size : size] = values
+        self.size = size
+
+    @property
+    def values(self) -> np.ndarray:
+        return self.room[: self.size]
 
 
 class Lattices:
     """The lattices of the words met so far, as one table of edges.
 
     A state is a place in a word. ``reach`` holds, for each edge, its state's
-    number plus the probability of this edge and those before it, so that one
-    search over all edges draws a next piece for any number of states.
+    number plus the probability of this edge and those before it, so the first
+    edge that reaches state + chance is the piece drawn. ``guide`` tells where
+    to start looking for it.
     """
 
     def __init__(self, model_file: str, sharpness: float):
@@ -82,9 +108,13 @@ class Lattices:
     def clear(self) -> None:
         self.start: dict[str, int] = {}
         self.states = 0
-        self.first = np.zeros(0, dtype=np.int64)
-        self.reach, self.log = np.zeros(0), np.zeros(0)
-        self.next, self.piece = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
+        self.columns = {"first": Column(np.int64), "reach": Column(np.float64), "log": Column(np.float64),
+                        "next": Column(np.int32), "piece": Column(np.int32), "guide": Column(np.int32)}
+        self.refresh()
+
+    def refresh(self) -> None:
+        self.first, self.reach, self.log, self.next, self.piece, self.guide = (
+            c.values for c in self.columns.values())
 
     def edges(self, codes: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         """All pieces that fit at each place before its word's end: places,
@@ -144,11 +174,13 @@ class Lattices:
         share[last] = 1
         chance[first[first == last]] = 0
 
-        self.first = np.concatenate([self.first, first + len(self.reach)])
-        self.reach = np.concatenate([self.reach, self.states + start + np.clip(share, 0, 1)])
-        self.log = np.concatenate([self.log, chance])
-        self.next = np.concatenate([self.next, np.where(ended, -1, self.states + stop).astype(np.int32)])
-        self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
+        known, reach = len(self.reach), self.states + start + np.clip(share, 0, 1)
+        guide = np.searchsorted(reach, self.states + np.arange(len(codes) * PARTS) / PARTS, side="right")
+        added = {"first": first + known, "reach": reach, "log": chance, "piece": piece,
+                 "next": np.where(ended, -1, self.states + stop), "guide": guide + known}
+        for name, values in added.items():
+            self.columns[name].extend(values)
+        self.refresh()
         self.states += len(codes)
 
     def edges_of(self, state: int) -> range:
@@ -160,12 +192,20 @@ class Lattices:
         paths in order, and how many each has."""
         row, state, steps = np.arange(len(states)), states, []
         length = np.zeros(len(states), dtype=np.int64)
+        key = mixed(keys + mixed(np.array([sample + 1], dtype=np.uint64)))
         while len(row):
-            edge = np.searchsorted(self.reach, state + uniform(keys[row], sample, len(steps)), side="left")
+            chance = uniform(key, len(steps))
+            target = state + chance
+            edge = self.guide[state.astype(np.int64) * PARTS + (chance * PARTS).astype(np.int64)]
+            short = np.flatnonzero(self.reach[edge] < target)
+            while len(short):
+                edge[short] += 1
+                short = short[self.reach[edge[short]] < target[short]]
             steps.append((row, edge))
             length[row] += 1
-            state = self.next[edge].astype(np.int64)
-            row, state = row[state >= 0], state[state >= 0]
+            state = self.next[edge]
+            on = np.flatnonzero(state >= 0)
+            row, state, key = row[on], state[on], key[on]
         at = np.cumsum(length) - length
         out = np.empty(length.sum(), dtype=np.int64)
         for step, (row, edge) in enumerate(steps):
@@ -189,12 +229,19 @@ def distinct_paths(lattices: Lattices, draws: list[tuple[np.ndarray, np.ndarray]
     paths, out = [], []
 
     def keep(edges: np.ndarray, words: np.ndarray, start: int, value: float) -> None:
+        # A sample uses up one part at most. So one of the first ``count`` parts is left to the end, and
+        # parts whose mass is smaller than theirs by more than the spread of perturbations never win.
         chance = logs[edges]
         before = np.cumsum(chance) - chance
+        some = start + np.flatnonzero(chance[start:] < 0)[:count]
+        end = len(edges)
+        if len(some) == count:
+            least = (before[some] + np.log(-np.expm1(chance[some]))).min()
+            end = int(np.searchsorted(-before, SPREAD - least, side="right"))
         with np.errstate(divide="ignore"):
-            mass = before + np.log(-np.expm1(np.minimum(chance, 0)))
-        best = truncated(mass, value, uniform(key, 1000 + len(paths), np.arange(len(edges))))
-        best[:start] = -np.inf
+            mass = before[start:end] + np.log(-np.expm1(np.minimum(chance[start:end], 0)))
+        best = np.full(end, -np.inf)
+        best[start:] = truncated(mass, value, uniform(key, 1000 + len(paths), np.arange(start, end)))
         paths.append((edges, words, before, best, {}))
         out.append((edges, float(chance.sum())))
 
@@ -240,10 +287,11 @@ class Sampler:
             if len(lattices.reach) > REMEMBERED:
                 lattices.clear()
             words = [PRE_TOKEN.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[start:end]]
-            new = [w for w in dict.fromkeys(w for row in words for w in row) if w not in lattices.start]
+            flat = list(chain.from_iterable(words))
+            new = [w for w in dict.fromkeys(flat) if w not in lattices.start]
             for first, last in chunks(new, WORD_CHARS):
                 lattices.add(new[first:last])
-            states = np.array([lattices.start[w] for row in words for w in row], dtype=np.int64)
+            states = np.array(list(map(lattices.start.__getitem__, flat)), dtype=np.int64)
             size = np.array([len(row) for row in words], dtype=np.int64)
             place = np.arange(len(states)) - np.repeat(np.cumsum(size) - size, size)
             word_key = mixed(np.repeat(keys[start:end], size) + mixed(place.astype(np.uint64)))
