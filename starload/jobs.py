@@ -42,8 +42,9 @@ from starload.runtime import (
     new_scratch_path,
     scalar,
     tune_session,
+    written,
 )
-from starload.schema import MONEY_TYPE, WAREHOUSE_NAMES
+from starload.schema import MAX_MONEY, MONEY_TYPE, WAREHOUSE_NAMES
 from starload.sources.landed import manifest, raw_lines_from_folder, read_table
 
 
@@ -153,7 +154,9 @@ def project_warehouse_columns(spark: SparkSession, folder: str) -> DataFrame:
         if src == "ClientName":
             cols.append(text.lower_name(F.col(src)).alias(dst))
         elif src in ("UnitPrice", "TotalPrice"):
-            cols.append(measures.exact_price(F.col(src)).try_cast(MONEY_TYPE).alias(dst))
+            exact = measures.exact_price(F.col(src))
+            fits = exact <= F.lit(MAX_MONEY).cast(MONEY_TYPE)
+            cols.append(F.when(fits, exact.try_cast(MONEY_TYPE)).alias(dst))
         elif src == "ProductQuantity":
             cols.append(F.col("product_quantity").alias(dst))
         elif src == "PaymentDate":
@@ -179,10 +182,12 @@ def scan_null_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return reports.null_token_counts(csv_lines(_raw(spark, folder)))
 
 
-def scan_reject_bad_files(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_files(candidate_lines(_raw(spark, folder))).select(
+def scan_reject_bad_files(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
+    """Files with unreadable measures, written as the rejects table."""
+    rejects = rejected_files(candidate_lines(_raw(spark, folder))).select(
         "file_id", "file_name", "bad_lines", "first_bad_line"
     )
+    return written(rejects, rejects_dir, "rejected_files")
 
 
 def empty_input_guard(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,8 +289,10 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 def validated_load(spark: SparkSession, folder: str, report_dir: str | None = None) -> DataFrame:
     """Quality gate of every run, each loaded alone onto empty tables, in one pass.
 
-    The violating candidate rows (nulls in NOT NULL columns, text and money
-    out of bounds) are written per run to ``report_dir`` as the gate's report.
+    Every violation is written per run to ``report_dir`` as the gate's report:
+    nulls in NOT NULL columns, text and money out of bounds, order numbers with
+    several versions, texts that are no date, and, without a RecordId, runs
+    whose files all lack the payment date.
     """
     staged = _staged(spark, folder, by_run=True)
     m = _manifest(spark, folder)
@@ -293,6 +300,17 @@ def validated_load(spark: SparkSession, folder: str, report_dir: str | None = No
     report = quality.not_null_violations(cands, ["batch_no"]).withColumn("problem", F.lit("null")).unionByName(
         quality.type_bound_violations(cands, ["batch_no"])
     )
+    repeated = quality.duplicate_order_numbers(cands["facts"], ["batch_no"]).select("batch_no", "order_number")
+    undated = validation.payment_column_missing(m).filter("violations > 0")
+    for rows, output, column, problem in (
+        (cands["facts"].join(repeated, ["batch_no", "order_number"], "left_semi"), "facts", "order_number", "unique"),
+        (unparseable_dates(staged), "payments", "payment_date", "date"),
+        (undated.withColumn("RecordId", F.lit(None).cast("bigint")), "payments", "payment_date", "payment_column"),
+    ):
+        report = report.unionByName(rows.select(
+            "batch_no", F.lit(output).alias("output"), "RecordId", F.lit(column).alias("column"),
+            F.lit(problem).alias("problem"),
+        ))
     report.write.mode("errorifexists").partitionBy("batch_no").parquet(
         report_dir or new_scratch_path(spark, "violations")
     )
@@ -364,9 +382,11 @@ def scan_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 
-def upsert_dim_products(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_dim_products(spark: SparkSession, folder: str, dimension_dir: str | None = None) -> DataFrame:
+    """The product dimension after the batch, written as a new table."""
     s = _stored(spark, folder)
-    return dimensions.upsert_products(s.products, dedup.dedup_products(_staged(spark, folder, persist=False)))
+    products = dimensions.upsert_products(s.products, dedup.dedup_products(_staged(spark, folder, persist=False)))
+    return written(products, dimension_dir, "dim_products")
 
 
 def upsert_dim_clients(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,8 +535,12 @@ def lookup_payment_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch's facts with the keys of the updated dimensions."""
+    return _built_facts(spark, folder, _staged(spark, folder))
+
+
+def _built_facts(spark, folder, staged):
     s = _stored(spark, folder)
-    staged = _staged(spark, folder)
     cands = dedup.load_candidates(staged)
     clients = materialize(dimensions.upsert_clients(s.clients, cands["clients"]), "dim_clients")
     products = materialize(dimensions.upsert_products(s.products, cands["products"]), "dim_products")
@@ -524,12 +548,18 @@ def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     return facts.build_fact_orders(staged, clients, products, payments)
 
 
-def append_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Status of every order number; the new rows are appended only without conflicts."""
+def append_fact_orders(spark: SparkSession, folder: str, facts_dir: str | None = None) -> DataFrame:
+    """Status of every order number.
+
+    Without conflicts the new facts are appended, with their keys, to the table
+    in ``facts_dir``; a single conflict keeps the whole batch out.
+    """
     stored = read_table(spark, folder, "fact_orders")
-    status = materialize(
-        facts.append_status(stored, dedup.dedup_fact_orders(_staged(spark, folder))), "append_status"
-    )
+    staged = _staged(spark, folder)
+    status = materialize(facts.append_status(stored, dedup.dedup_fact_orders(staged)), "append_status")
+    if status.filter("status = 'conflict'").isEmpty():
+        new = facts.facts_to_append(stored, _built_facts(spark, folder, staged))
+        new.write.mode("append").parquet(facts_dir or new_scratch_path(spark, "fact_orders"))
     return status
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions import dates, measures, text
-from starload.runtime import INDEX_BUCKET_ROWS, broadcast_if_small, materialize
+from starload.runtime import INDEX_BUCKET_ROWS, materialize, running_offsets
 from starload.schema import FEED_COLUMNS, TEXT_COLUMNS
 
 
@@ -88,8 +88,7 @@ def accepted_lines(raw: DataFrame, rejects: DataFrame | None = None) -> DataFram
     cands = candidate_lines(raw)
     if rejects is None:
         rejects = materialize(rejected_files(cands), "rejected_files")
-    bad = broadcast_if_small(rejects.select("file_id"))
-    return cands.join(bad, "file_id", "left_anti")
+    return cands.join(rejects.select("file_id"), "file_id", "left_anti")
 
 
 def number_records(accepted: DataFrame, by_run: bool = False) -> DataFrame:
@@ -112,15 +111,10 @@ def number_records(accepted: DataFrame, by_run: bool = False) -> DataFrame:
     stats = b.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi")
     )
-    before = Window.partitionBy(*groups).orderBy("file_name", "_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    offsets = running_offsets(stats, ["file_name", "_bucket"], groups).select(
+        *keys, "_lo", "_off", (F.col("_n") == F.col("_hi") - F.col("_lo") + 1).alias("_dense")
     )
-    offsets = stats.select(
-        *keys, "_lo",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        (F.col("_n") == F.col("_hi") - F.col("_lo") + 1).alias("_dense"),
-    )
-    j = b.join(broadcast_if_small(offsets), keys, "inner")
+    j = b.join(offsets, keys, "inner")
     dense = j.filter(F.col("_dense")).withColumn(
         "RecordId", (F.col("_off") + F.col("line_no") - F.col("_lo")).cast("bigint")
     )

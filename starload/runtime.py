@@ -1,4 +1,4 @@
-"""Execution helpers shared by every job: materialising, broadcasting, numbering.
+"""Execution helpers shared by every job: materialising and numbering.
 
 Nothing here collects data to the driver.  Intermediate results that several
 outputs must see identically (the numbered batch, each run's warehouse state)
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 # Rows per ordering bucket when numbering rows without a global window.
 INDEX_BUCKET_ROWS = 1 << 20
 
-# Largest number of rows a derived side table may have and still be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -58,27 +55,12 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    Above the bound the frame is returned unmarked and the planner chooses a
-    shuffle join (adaptive execution may still broadcast it by measured size).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that arrived in fewer splits than half the cluster's cores.
-
-    A small input stored as one large row group reads as a single task, and
-    every narrow step after it (token nulling, parsing, numbering) would run
-    on one core.  Large inputs arrive in many splits and are left alone.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < target:
-        return df.repartition(target)
-    return df
+def written(df: DataFrame, folder: str | None, name: str) -> DataFrame:
+    """``df`` written once as a new table in ``folder``, else as an intermediate table."""
+    if folder is None:
+        return materialize(df, name)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def scalar(df: DataFrame, default=None):
@@ -89,6 +71,31 @@ def scalar(df: DataFrame, default=None):
     return row[0]
 
 
+def running_offsets(counts: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """``counts`` with ``_off``: the sum of ``_n`` over the rows before each in ``order``.
+
+    The counts are range-partitioned and summed within each partition; only the
+    totals, one row per partition, pass through a window over all of them.  The
+    result is written, so the planner knows its size when it joins.
+    """
+    groups = list(groups)
+
+    def before(partition: list[str], by: Sequence[str]):
+        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+
+    placed = materialize(
+        counts.repartitionByRange(*groups, *order).withColumn("_part", F.spark_partition_id()), "counts"
+    )
+    totals = placed.groupBy(*groups, "_part").agg(F.sum("_n").alias("_total")).select(
+        *groups, "_part", F.coalesce(F.sum("_total").over(before(groups, ["_part"])), F.lit(0)).alias("_base")
+    )
+    inside = F.coalesce(F.sum("_n").over(before([*groups, "_part"], order)), F.lit(0))
+    summed = placed.withColumn("_inside", inside).join(totals, [*groups, "_part"])
+    return materialize(
+        summed.withColumn("_off", F.col("_base") + F.col("_inside")).drop("_part", "_base", "_inside"), "offsets"
+    )
+
+
 def consecutive_index(
     df: DataFrame,
     order: Sequence[str],

@@ -225,3 +225,33 @@ def test_fresh_star_revenue_matches_reference_sql_on_loaded_runs(spark, data_dir
     _, expected = rows_of_duck(duck(folder), FRESH_STAR_REVENUE_SQL)
     only_spark, only_sql = diff(got, [r for r in expected if r[0] in loaded])
     assert loaded and not only_spark and not only_sql, (only_spark[:3], only_sql[:3])
+
+
+def test_new_facts_are_appended_with_keys_unless_one_conflicts(spark, tmp_path):
+    stored = {"fact_orders": [("PO1-1", 1, 1, 1, Decimal("10.00"), 1, Decimal("10.00"))]}
+    clean = write_inbox(spark, [("a.csv", 1, STD, "utf-8", [line("PO1-1"), line("PO2-1", qty="3")])], stored=stored)
+    jobs.append_fact_orders(spark, clean, f"{tmp_path}/facts")
+    appended = spark.read.parquet(f"{tmp_path}/facts")
+    assert _rows(appended, "order_number", "client_key", "product_key", "payment_key", "product_quantity") == [
+        ("PO2-1", 1, 1, 2, 3)]
+    mixed = write_inbox(spark, [("a.csv", 1, STD, "utf-8", [line("PO1-1", qty="2"), line("PO2-1")])], stored=stored)
+    jobs.append_fact_orders(spark, mixed, f"{tmp_path}/none")
+    assert not (tmp_path / "none").exists()
+
+
+def test_violation_report_names_every_rule(spark, tmp_path):
+    folder = write_inbox(spark, [
+        ("a.csv", 1, STD, "utf-8", [line("PO1-1"), line("PO1-1", qty="4"), line("PO2-1", date="31/02/2025")]),
+        ("b.csv", 2, STD[:13], "utf-8", [line("PO3-1")]),
+    ])
+    jobs.validated_load(spark, folder, f"{tmp_path}/report")
+    report = spark.read.parquet(f"{tmp_path}/report")
+    found = {(r.batch_no, r.problem, r.column) for r in report.collect()}
+    assert {(1, "unique", "order_number"), (1, "date", "payment_date"), (2, "payment_column", "payment_date")} <= found
+
+
+def test_price_above_the_bound_is_null_even_if_it_rounds_down(spark):
+    folder = write_inbox(spark, [("a.csv", 1, STD, "utf-8", [
+        line("PO1-1", up="99999999.994"), line("PO1-2", up="99999999.99")])])
+    out = jobs.project_warehouse_columns(spark, folder)
+    assert _rows(out, "line_no", "unit_price") == [(1, None), (2, Decimal("99999999.99"))]
