@@ -3,7 +3,7 @@
 Pages are sorted by host and path, so that a page lies next to the pages whose
 addresses resemble its own most. Their text lines are aligned by longest common
 subsequence. A line that a neighbour has too belongs to the site, not to the
-page, and goes. Markup overrules this where it is explicit: lines inside an
+page, and goes. Markup corrects this where it is explicit: lines inside an
 article are text even if another page repeats them, and menus, footers, adverts,
 forms and comments are not, even if no other page does.
 """
@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from html import unescape
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -86,23 +86,54 @@ def page_lines(html: str) -> list[tuple[str, int]]:
 
 
 def shared(lines: list[str], others: list[str]) -> set[int]:
-    """Which lines lie on a longest common subsequence with another page."""
-    if not lines or not others:
-        return set()
-    blocks = SequenceMatcher(None, lines, others, autojunk=False).get_matching_blocks()
-    return {i for start, _, size in blocks for i in range(start, start + size)}
+    """Which lines lie on a longest common subsequence with another page.
+
+    Each row of the length table is one integer with a bit for each of the
+    other page's lines, clear where the length grows. Only some rows are kept;
+    the way back computes those between them anew.
+    """
+    here, places = set(lines), {}
+    others = [line for line in others if line in here]
+    for j, line in enumerate(others):
+        places.setdefault(line, []).append(j)
+    masks = {line: sum(1 << j for j in at) for line, at in places.items()}
+    mine = [i for i, line in enumerate(lines) if line in masks]
+    full = (1 << len(others)) - 1
+
+    def below(row: int, i: int) -> int:
+        hit = row & masks[lines[i]]
+        return (row + hit | row - hit) & full
+
+    step, row, kept = isqrt(len(mine)) + 1, full, []
+    for k, i in enumerate(mine):
+        if k % step == 0:
+            kept.append(row)
+        row = below(row, i)
+    found, width = set(), len(others)
+    for block in range(len(kept) - 1, -1, -1):
+        part, rows = mine[block * step : (block + 1) * step], [kept[block]]
+        for i in part:
+            rows.append(below(rows[-1], i))
+        for k in range(len(part) - 1, -1, -1):
+            width = (~rows[k + 1] & ((1 << width) - 1)).bit_length()
+            if width and rows[k] >> (width - 1) & 1:
+                found.add(part[k])
+                width -= 1
+    return found
 
 
 def main_text(lines: list[tuple[str, int]], neighbours: list[list[tuple[str, int]]]) -> str:
     """The page's lines without those of the site.
 
-    If some lines lie in an article, the open lines around it are the site's.
+    The alignment sorts the lines into the page's own and shared ones; then
+    markup puts right what it says explicitly. A page without neighbours has
+    only its markup to go by: if it has an article, the open lines are the site's.
     """
-    if any(mark == TEXT for _, mark in lines):
-        return "\n".join(text for text, mark in lines if mark == TEXT)
-    mine = [text for text, mark in lines if mark == OPEN]
-    common = set().union(*(shared(mine, [t for t, mark in other if mark == OPEN]) for other in neighbours))
-    return "\n".join(text for i, text in enumerate(mine) if i not in common)
+    texts = [text for text, _ in lines]
+    common = set().union(*(shared(texts, [text for text, _ in other]) for other in neighbours))
+    if not neighbours and any(mark == TEXT for _, mark in lines):
+        common = set(range(len(lines)))
+    return "\n".join(text for i, (text, mark) in enumerate(lines) if mark == TEXT or mark == OPEN and i not in common)
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -177,6 +177,26 @@ def test_pages_lose_site_lines_and_keep_the_article(spark):
     assert got == {k: (v, len(v)) for k, v in want.items()}
 
 
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(5)
+    for _ in range(300):
+        one, two = (rng.choices("abcdef", k=rng.randrange(14)) for _ in range(2))
+        longest = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
+        for i, a in enumerate(one):
+            for j, b in enumerate(two):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        found = [one[i] for i in sorted(page_text.shared(one, two))]
+        rest = iter(two)
+        assert len(found) == longest[-1][-1] and all(line in rest for line in found)
+
+
+def test_neighbours_decide_on_lines_around_an_article():
+    page, other = (page_text.page_lines(f"<div>Our site</div><div>Lead {k}</div><nav>Menu {k}</nav>"
+                                        f"<article><p>Story {k}<p>Same words</article>") for k in range(2))
+    assert page_text.main_text(page, [other]) == "Lead 0\nStory 0\nSame words"
+    assert page_text.main_text(page, []) == "Story 0\nSame words"
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     def day(n):
         return datetime(2025, 1, n)
