@@ -1,6 +1,6 @@
 """Main text of web pages, by comparison with neighbouring pages.
 
-Pages are sorted by host and path, so that a page lies next to the pages whose
+Pages are sorted by host, path and query, so that a page lies next to the pages whose
 addresses resemble its own most. Their text lines are aligned by longest common
 subsequence. A line that a neighbour has too belongs to the site, not to the
 page, and goes. Markup corrects this where it is explicit: lines inside an
@@ -13,10 +13,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain, islice
 from math import isqrt
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARKUP = re.compile(
@@ -136,45 +137,104 @@ def main_text(lines: list[tuple[str, int]], neighbours: list[list[tuple[str, int
     return "\n".join(text for i, (text, mark) in enumerate(lines) if mark == TEXT or mark == OPEN and i not in common)
 
 
+def sort_key(pages: DataFrame, url_column: str) -> Column:
+    """Host, rest of the address and a hash of the row, in this order. The query
+    string counts, a fragment does not."""
+    address = F.regexp_replace(F.coalesce(F.col(url_column), F.lit("")), r"^(?i)[a-z]+://(?:www\.)?|#.*$", "")
+    host = F.lower(F.regexp_extract(address, r"^[^/?]*", 0))
+    rest = F.substring(address, F.length(host) + 1, F.length(address))
+    return F.concat_ws("\u0001", host, rest, F.lpad(F.hex(F.xxhash64(*pages.columns)), 16, "0"))
+
+
+def address_of(key: str) -> str:
+    return key.rpartition("\u0001")[0]
+
+
+def task_edges(keys: DataFrame, tasks: int) -> tuple[list[str], dict[str, list[int]]]:
+    """Where each task's share of the sorted pages begins, and the pages that
+    tasks need from outside their share.
+
+    A task needs the first page of the addresses at both ends of its share and
+    of the addresses next to those. Only a few keys of each task are collected.
+    """
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, last = [], []
+        for batch in batches:
+            for key in batch.column(0).to_pylist():
+                if not last or address_of(last[-1]) != address_of(key):
+                    first = first if len(first) == 2 else [*first, key]
+                    last = [*last[-1:], key]
+        if first:
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([last])], names=["first", "last"])
+
+    shares = sorted(keys.repartitionByRange(tasks, "_key").sortWithinPartitions("_key")
+                    .mapInArrow(ends, "first array<string>, last array<string>").collect())
+    pages = {}
+    for key in sorted({key for share in shares for key in [*share["first"], *share["last"]]}):
+        pages.setdefault(address_of(key), key)
+    order = {address: i for i, address in enumerate(pages)}
+    known, guests = list(pages.values()), {}
+    for task, share in enumerate(shares):
+        low, high = order[address_of(share["first"][0])], order[address_of(share["last"][-1])]
+        for i in {low - 1, low, high, high + 1} & set(range(len(known))):
+            guests.setdefault(known[i], []).append(task)
+    return [share["first"][0] for share in shares], guests
+
+
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """The pages with ``text`` and ``n_chars`` in place of their html.
 
-    A page is compared with the pages before and after it in the order of host
-    and path; pages of another host and copies of the same address do not
-    count. A host of any size is spread over tasks, and a page at the edge of a
-    task has one neighbour. Pages without html have an empty text.
+    A page is compared with one page of the nearest other address on each side,
+    in the order of host, path and query string, if that is of the same host.
+    Repeated captures of an address all have the same partners. The pages are
+    spread evenly over tasks, however many a host or an address has, and each
+    task also gets the partners that lie outside its share. Pages without html
+    have an empty text.
     """
-    address = F.regexp_replace(F.coalesce(F.col(url_column), F.lit("")), r"^(?i)[a-z]+://(?:www\.)?|[?#].*$", "")
-    keyed = pages.drop("text", "n_chars").withColumn("_address", address)
-    others = [c for c in pages.drop("text", "n_chars", html_column).columns]
-    ordered = keyed.repartitionByRange("_address", F.xxhash64(*others)).sortWithinPartitions("_address")
+    pages = pages.drop("text", "n_chars")
+    keyed = pages.withColumn("_key", sort_key(pages, url_column))
+    others = [c for c in pages.columns if c != html_column]
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts, guests = task_edges(keyed.select("_key"), tasks)
+    own = F.size(F.filter(F.lit(starts[1:]) if starts[1:] else F.array().cast("array<string>"), lambda s: s <= F.col("_key")))
+    places = F.array(F.struct(own.alias("task"), F.lit(False).alias("guest")))
+    if guests:
+        called = F.create_map(*[F.lit(x) for item in guests.items() for x in item])
+        places = F.concat(places, F.transform(
+            F.filter(F.coalesce(F.element_at(called, F.col("_key")), F.array().cast("array<int>")), lambda t: t != own),
+            lambda t: F.struct(t.alias("task"), F.lit(True).alias("guest"))))
+    placed = keyed.select("*", F.explode(places).alias("_place")).select(
+        *pages.columns, "_key", F.col("_place.guest").alias("_guest"), F.col("_place.task").alias("_task"))
+    ordered = placed.repartitionById(tasks, F.col("_task")).sortWithinPartitions("_key")
     schema = pages.select(*others).schema.add("text", "string").add("n_chars", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[tuple]:
+        def captures() -> Iterator[tuple]:
             for batch in batches:
                 kept = batch.select(others)
-                for i, (address, html) in enumerate(zip(batch.column("_address").to_pylist(),
-                                                        batch.column(html_column).to_pylist())):
-                    yield address, page_lines(html or ""), kept.slice(i, 1)
-            yield None, [], None
-
-        def near(one: tuple, two: tuple) -> bool:
-            return bool(one and two and one[0] and two[0]) and one[0] != two[0] and (
-                one[0].split("/")[0] == two[0].split("/")[0])
-
-        before, page, done = None, None, []
-        for after in rows():
-            if page:
-                text = main_text(page[1], [p[1] for p in (before, after) if near(p, page)])
-                done.append((page[2], text))
-            if done and (len(done) == 500 or after[0] is None):
-                texts = [t for _, t in done]
-                table = pa.Table.from_batches([r for r, _ in done]).combine_chunks().to_batches()[0]
-                yield pa.RecordBatch.from_arrays(
-                    [*table.columns, pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
-                    names=schema.names)
-                done = []
-            before, page = page, after
+                for i, (key, guest, html) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("_key", "_guest", html_column)))):
+                    yield address_of(key), page_lines(html or ""), None if guest else kept.slice(i, 1)
+
+        def near(one: str, two: str) -> bool:
+            host = one.split("\u0001")[0]
+            return bool(host) and host == two.split("\u0001")[0]
+
+        def texts() -> Iterator[tuple]:
+            before, group = None, []
+            for page in chain(captures(), [None]):
+                if group and (page is None or page[0] != group[0][0]):
+                    partners = [p[1] for p in (before, page) if p and near(p[0], group[0][0])]
+                    yield from ((row, main_text(lines, partners)) for _, lines, row in group if row)
+                    before, group = group[0], []
+                if page:
+                    group.append(page)
+
+        results = texts()
+        while done := list(islice(results, 500)):
+            table = pa.Table.from_batches([row for row, _ in done]).combine_chunks().to_batches()[0]
+            found = [text for _, text in done]
+            yield pa.RecordBatch.from_arrays(
+                [*table.columns, pa.array(found, pa.string()), pa.array([len(t) for t in found], pa.int64())],
+                names=schema.names)
 
     return ordered.mapInArrow(run, schema)

@@ -197,6 +197,19 @@ def test_neighbours_decide_on_lines_around_an_article():
     assert page_text.main_text(page, []) == "Story 0\nSame words"
 
 
+def test_partners_do_not_depend_on_captures_or_partitions(spark):
+    rows = [(10 * k + copy, f"http://a.example/show?id={k}", f"<div>Our site</div><div>Own {k}</div><div>Call us</div>")
+            for k in range(6) for copy in range(9 if k == 3 else 2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    try:
+        for tasks in (1, 3, 8, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
+            got = sorted((r.page_id, r.text) for r in page_text.extract_text(pages).collect())
+            assert got == [(i, f"Own {i // 10}") for i, _, _ in rows]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     def day(n):
         return datetime(2025, 1, n)
