@@ -60,6 +60,21 @@ def test_near_duplicates_equal_all_pairs(spark):
         (i, len(sets[i]), group[i], group[i] == i) for i in range(len(texts))]
 
 
+def test_twins_in_a_crowd_that_shares_boilerplate_are_linked(spark):
+    common, texts = prose(7, 180), []
+    for k in range(600):
+        own = [f"own{k}x{i}" for i in range(30)]
+        texts.append(" ".join([common, *own]))
+        if k < 100:
+            texts.append(" ".join([common, *own[:15], *(f"twin{k}x{i}" for i in range(15))]))
+    sets = [shingles(t, 3) for t in texts]
+    linked = {(i, j) for j in range(len(texts)) for i in range(j)
+              if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert linked == {(2 * k, 2 * k + 1) for k in range(100)}
+    rows = near_duplicates.near_duplicates(frame(spark, texts), words=3, percent=85).collect()
+    assert {(r.component_id, r.doc_id) for r in rows if not r.kept} == linked
+
+
 def test_token_counts_equal_the_library(spark, model_file):
     texts = ODD_TEXTS + [prose(1), "Zürich, 12.5 km; naïve café"]
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
