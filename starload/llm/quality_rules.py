@@ -1,17 +1,19 @@
 """Quality rules whose cutoffs come with a guarantee on good documents lost.
 
 Every document is measured; a rule rejects a document whose measure exceeds the
-rule's cutoff for its stratum. Cutoffs are chosen on documents labelled good: a
-cutoff is allowed only if an exact binomial test shows that, in that stratum, it
-rejects less than the permitted share of good documents. The test level is
-divided by the number of tests made, so all guarantees hold together.
+rule's cutoff for its stratum. Cutoffs are chosen on documents labelled good.
+All rules are set together, and a setting is allowed only if an exact binomial
+test shows that it rejects less than the permitted share of good documents.
+Strata with too few labels for that use a setting proven on all strata together.
 
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,11 @@ CUTOFFS = {
     "mean_word_chars": [8, 9, 10, 12, 15, 20, 30],
 }
 
+#: Joint settings of all rules, from loose to strict. A rule with fewer cutoffs
+#: stays at its strictest one.
+SETTINGS = [{rule: cutoffs[max(-1 - k, -len(cutoffs))] for rule, cutoffs in CUTOFFS.items()}
+            for k in range(max(map(len, CUTOFFS.values())))]
+
 #: The share of good documents that all rules together may reject in a stratum,
 #: and the chance that any of the guarantees is wrong.
 MOST_LOST = 0.02
@@ -120,27 +127,45 @@ def binomial_tail(lost: Column, total: Column, share: float) -> Column:
 
 
 def choose_cutoffs(measured: DataFrame, good: DataFrame, stratum: str, id_column: str = "doc_id",
-                   most_lost: float = MOST_LOST, error_level: float = ERROR_LEVEL) -> DataFrame:
-    """``stratum, rule, cutoff``: the strictest allowed cutoff of each rule.
-
-    ``good`` holds the ids of documents labelled good. Each rule may lose an
-    equal part of ``most_lost``. A stratum with too few labels to prove
-    anything gets no cutoff, and its documents are rejected by no rule.
+                   most_lost: float = MOST_LOST, error_level: float = ERROR_LEVEL,
+                   documents: DataFrame | None = None) -> DataFrame:
+    """``stratum, rule, cutoff, pooled``: the strictest setting proven for each stratum.
+
+    ``good`` holds the ids of documents labelled good. Settings are tested from
+    loose to strict until one fails, so each test may use a stratum's whole
+    error level. Half of ``error_level`` is divided among the strata. The other
+    half goes to one setting for all good documents together, which strata that
+    prove none of their own use (``pooled``); it bounds the loss over all of
+    them, not in each. ``documents`` names all strata if ``measured`` has only
+    the labelled rows.
     """
     holdout = measured.where(~F.col("base_failed")).join(good.select(id_column).distinct(), id_column, "left_semi")
-    tests = [(rule, cutoff) for rule, cutoffs in CUTOFFS.items() for cutoff in cutoffs]
     values = rule_values()
-    counts = holdout.groupBy(stratum).agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.count_if(values[rule] > cutoff).alias(f"lost{i}") for i, (rule, cutoff) in enumerate(tests)])
-    rows = counts.select(stratum, "total", F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(float(cutoff)).alias("cutoff"), F.col(f"lost{i}").alias("lost"))
-        for i, (rule, cutoff) in enumerate(tests)])).alias("t")).select(stratum, "total", "t.*")
-    share = most_lost / len(CUTOFFS)
-    level = F.lit(error_level) / (len(tests) * F.greatest(F.lit(1), F.lit(holdout.select(stratum).distinct().count())))
-    allowed = rows.where((F.col("lost") < share * F.col("total"))).where(
-        binomial_tail(F.col("lost"), F.col("total"), share) <= level)
-    return allowed.groupBy(stratum, "rule").agg(F.min("cutoff").alias("cutoff"))
+    lost = [F.count_if(reduce(or_, [values[rule] > cutoff for rule, cutoff in setting.items()])).alias(f"lost{i}")
+            for i, setting in enumerate(SETTINGS)]
+    counts = holdout.groupBy(stratum).agg(F.count(F.lit(1)).alias("total"), *lost)
+    sums = [F.sum(c).alias(c) for c in ["total", *(f"lost{i}" for i in range(len(SETTINGS)))]]
+    strata = F.greatest(F.lit(1), F.lit(counts.count()))
+
+    def strictest(level: Column) -> Column:
+        passed = F.array(*[F.coalesce((F.col(f"lost{i}") < most_lost * F.col("total"))
+                                      & (binomial_tail(F.col(f"lost{i}"), F.col("total"), most_lost) <= level), F.lit(False))
+                           for i in range(len(SETTINGS))])
+        failed = F.array_position(passed, False)
+        return F.when(failed == 0, len(SETTINGS)).otherwise(failed - 1).cast("int")
+
+    pooled = counts.agg(*sums)
+    pooled = pooled.select(strictest(F.lit(error_level / 2)).alias("_all"))
+    own = counts.select(stratum, strictest(F.lit(error_level / 2) / strata).alias("_own"))
+    every = (measured if documents is None else documents).select(stratum).distinct().join(
+        own.withColumnRenamed(stratum, "_s"), F.col(stratum).eqNullSafe(F.col("_s")), "left")
+    chosen = every.crossJoin(pooled).select(
+        stratum, (F.coalesce("_own", F.lit(0)) == 0).alias("pooled"),
+        F.when(F.coalesce("_own", F.lit(0)) > 0, F.col("_own")).otherwise(F.col("_all")).alias("_setting")).where("_setting > 0")
+    settings = F.array(*[F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(float(cutoff)).alias("cutoff"))
+                                   for rule, cutoff in setting.items()]) for setting in SETTINGS])
+    return chosen.select(stratum, "pooled", F.explode(F.element_at(settings, F.col("_setting"))).alias("t")).select(
+        stratum, "t.rule", "t.cutoff", "pooled")
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
@@ -188,7 +213,7 @@ def keep_good(documents: DataFrame, labels: DataFrame, stratum: str = "lang", id
     columns = [id_column, stratum, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     measured = reliable(measure(documents.select(id_column, stratum, text_column), text_column).select(*columns)
                         .join(good, id_column, "left_semi"))
-    cutoffs = choose_cutoffs(measured, good, stratum, id_column)
+    cutoffs = choose_cutoffs(measured, good, stratum, id_column, documents=documents)
     judged = apply_cutoffs(measure(documents, text_column), cutoffs, stratum)
     return (judged.select(*documents.columns, F.explode_outer(F.array("kept")).alias("_pass"))
             .where("_pass").drop("_pass"))

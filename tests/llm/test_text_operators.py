@@ -155,6 +155,16 @@ def test_quality_rules_reject_symbols_and_keep_good_texts(spark):
     assert {r.doc_id for r in judged} == kept
 
 
+def test_quality_rules_reject_symbols_in_small_strata(spark):
+    texts = [prose(s) for s in range(405)] + ["### $$$ " * 3 + "#" * 400 + " " + prose(s, 30) for s in range(3)]
+    docs = frame(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 400, "aa").when(F.col("doc_id") < 405, "bb")
+                                          .otherwise(F.element_at(F.array(F.lit("aa"), F.lit("bb"), F.lit(None)),
+                                                                  (F.col("doc_id") - 404).cast("int"))))
+    labels = spark.createDataFrame([(s, 1) for s in range(405)], "doc_id long, quality int")
+    assert {r.doc_id for r in quality_rules.keep_good(docs, labels).collect()} == set(range(405))
+    assert {r.doc_id for r in quality_rules.judge(docs, labels).where("kept").collect()} == set(range(405))
+
+
 def test_quality_model_prefers_clean_texts(spark):
     texts = [prose(s) + ". " + prose(s + 500) + "." for s in range(60)] + ["#$% BUY NOW NOW NOW <<>> " * 12] * 30 + [None, ""]
     rows = {r.doc_id: r for r in quality_model.judge_quality(frame(spark, texts)).collect()}
