@@ -2,7 +2,8 @@
 
 Texts are brought to a template: punctuation and case go, and numbers, units
 and names become typed placeholders. Windows of template words are matched with
-those of the benchmark by hash. In a match the placeholders must have been
+those of the benchmark by hash, and so are windows as written, in lower case: a copy in
+other case has names that nothing marks. In a match the placeholders must have been
 filled consistently: each value of the item stands for one value in the
 document, as it would if the question had been asked anew with other figures.
 
@@ -11,6 +12,8 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,40 +24,49 @@ LEAST_SHARE = 0.8
 #: benchmark is joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
 
-NUMBER, UNIT, NAME = "0", "1", "2"
+NUMBER, UNIT, NAME = "\u00010", "\u00011", "\u00012"
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hours minutes seconds days weeks months "
          "years percent usd eur gbp dollars euros pounds cents miles metres meters kilometres kilometers feet "
          "inches grams kilograms litres liters").split()
 
-#: A capitalised word that follows a word or comma on the same line.
+#: A capitalised word that follows a word or comma.
 _NAME = r"(?<=[\p{L}\p{N},] )\p{Lu}\p{Ll}+(?!\p{L})"
 
 
 def template(text: Column) -> tuple[Column, Column]:
     """The words of a text as written, and with placeholders; equally many."""
-    marked = F.regexp_replace(text, _NAME, "$0\u0001")
+    marked = F.regexp_replace(F.regexp_replace(text, "[\\s\u0001]+", " "), _NAME, "$0\u0001")
     plain = F.btrim(F.regexp_replace(marked, "(?<=\\p{N})(?=\\p{L})|[^\\p{L}\\p{N}\u0001]+", " "))
     words = F.split(F.lower(plain), " +")
     typed = F.transform(words, lambda w: F.when(w.endswith("\u0001"), F.lit(NAME))
                         .when(w.substr(1, 1).between("0", "9"), F.lit(NUMBER))
                         .when((F.length(w) <= 10) & w.isin(UNITS), F.lit(UNIT)).otherwise(w))
-    return words, typed
+    return F.transform(words, lambda w: F.translate(w, "\u0001", "")), typed
 
 
-def windows(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """A row for each window of a text, with its start and hash. A shorter text
-    is one window; that of a text without letters and digits has no hash.
+def windows(texts: DataFrame, id_column: str, text_column: str, lengths: Sequence[int] = ()) -> DataFrame:
+    """A row for each window of a text, with its start and hash, and another for
+    its hash as written if that differs. A shorter text is one window; that of a
+    text without letters and digits has no hash. Windows of the further
+    ``lengths`` are hashed as written only.
 
     An outer explode keeps the optimizer from adding a filter on the array,
     which would compute the words anew for every window.
     """
     words, typed = template(F.coalesce(F.col(text_column), F.lit("")))
     split = texts.select(F.col(id_column).alias("id"), words.alias("_words"), typed.alias("_typed"))
-    hashed = split.select("*", F.transform("_typed", lambda w: F.xxhash64(w)).alias("_hash"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_hash") - WINDOW, F.lit(0)))
-    keys = hashed.select("*", F.when(F.col("_words")[0] != "", F.transform(
-        starts, lambda i: F.xxhash64(*[F.get("_hash", i + k) for k in range(WINDOW)]))).alias("_keys"))
-    return keys.select("id", "_words", "_typed", F.posexplode_outer("_keys").alias("at", "key"))
+    hashed = split.select("*", F.transform("_typed", lambda w: F.xxhash64(w)).alias("_hash"),
+                          F.transform("_words", lambda w: F.xxhash64(w)).alias("_plain"))
+
+    def keys(column: str, length: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(column) - length, F.lit(0)))
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("at"), F.xxhash64(*[F.get(column, i + k) for k in range(length)]).alias("key")))
+
+    every = F.array_distinct(F.concat(keys("_hash", WINDOW), keys("_plain", WINDOW), *[keys("_plain", n) for n in lengths]))
+    found = hashed.select("*", F.when(F.col("_words")[0] != "", every).alias("_keys"))
+    return found.select("id", "_words", "_typed", F.explode_outer("_keys").alias("_k")).select(
+        "id", "_words", "_typed", "_k.at", "_k.key")
 
 
 def spans(rows: DataFrame) -> DataFrame:
@@ -72,26 +84,28 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     the item's. Null or empty texts on either side match nothing.
     """
     items = spans(windows(benchmark, item_column, item_text_column)).select(
-        F.col("id").alias("item"), F.col("at").alias("item_at"), "key", F.col("words").alias("item_words"), "typed")
-    sizes = items.groupBy("item").agg(F.count_distinct("key").alias("size"))
+        F.col("id").alias("item"), F.col("at").alias("item_at"), "key", F.col("words").alias("item_words"), "typed",
+        F.xxhash64("typed").alias("window")).where("key is not null")
+    sizes = items.groupBy("item").agg(F.count_distinct("window").alias("size"))
+    lengths = sorted(r[0] for r in items.select(F.size("typed")).distinct().collect() if r[0] < WINDOW)
     items = items.join(sizes, "item")
     if items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
 
-    found = windows(documents, id_column, text_column).drop("_typed").join(items, "key").select(
-        "id", "item", "size", "key", (F.col("at") - F.col("item_at")).alias("shift"),
+    found = windows(documents, id_column, text_column, lengths).drop("_typed").join(items, "key").select(
+        "id", "item", "size", "window", (F.col("at") - F.col("item_at")).alias("shift"),
         F.filter(F.arrays_zip(F.col("item_words").alias("theirs"),
                               F.slice("_words", F.col("at") + 1, WINDOW).alias("ours"), F.col("typed").alias("kind")),
                  lambda s: s["kind"].isin(NUMBER, UNIT, NAME)).alias("slots"))
     # A shift is one alignment of item and document, so a group is at most as long as the item.
     aligned = found.groupBy("id", "item", "size", "shift").agg(
-        F.collect_set("key").alias("keys"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+        F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     ours = F.size(F.array_distinct(F.col("slots.ours")))
     theirs = F.size(F.array_distinct(F.col("slots.theirs")))
     consistent = aligned.where((ours == F.size("slots")) & (theirs == F.size("slots"))).withColumn(
         "refilled", F.exists("slots", lambda s: s["ours"] != s["theirs"]))
-    share = F.count_distinct("key") / F.first("size")
-    return (consistent.select("id", "item", "size", "refilled", F.explode("keys").alias("key"))
+    share = F.count_distinct("window") / F.first("size")
+    return (consistent.select("id", "item", "size", "refilled", F.explode("windows").alias("window"))
             .groupBy("id", "item").agg(share.alias("share"), F.bool_or("refilled").alias("refilled"))
             .where(F.col("share") >= LEAST_SHARE)
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "share", "refilled"))

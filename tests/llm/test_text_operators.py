@@ -183,6 +183,17 @@ def test_benchmark_items_are_found_with_other_figures(spark):
     assert {r.doc_id for r in decontamination.remove_leaks(frame(spark, texts), benchmark).collect()} == {2, 3, 4, 5}
 
 
+def test_benchmark_items_are_found_in_other_case_and_spacing(spark):
+    item = ("On the first day of spring Anna gave old Peter three red apples and then walked with Maria "
+            "to the market where they sold all of the bread")
+    texts = [prose(1) + ". " + item.lower().replace(" ", "  "), item.replace(" Anna", "\nAnna").replace(" Peter", "\nPeter"),
+             prose(2) + " what is a quark " + prose(3), prose(4)]
+    benchmark = spark.createDataFrame([(7, item), (8, "What is a quark?")], "item_id long, text string")
+    rows = decontamination.find_leaks(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.refilled) for r in rows) == [
+        (0, 7, 1.0, False), (1, 7, 1.0, False), (2, 8, 1.0, False)]
+
+
 def test_pages_lose_site_lines_and_keep_the_article(spark):
     def page(body):
         return f"<html><body><div>Our site</div><nav>Menu</nav>{body}<div>Call us</div></body></html>"
