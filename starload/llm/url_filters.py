@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Folders below the host that are looked up, and domain levels.
-LEVELS = 8
-
 
 def intervals(entries: DataFrame, name_column: str = "entry", action_column: str = "action",
               time_column: str = "changed_at") -> DataFrame:
@@ -45,10 +42,11 @@ def with_plain(rows: DataFrame, column: str) -> DataFrame:
 def covering_names(name: Column) -> Column:
     """The names under which an address may be listed: itself, its folders, its
     host and the host's parent domains."""
-    host = F.substring_index(name, "/", 1)
-    folders = [F.substring_index(name, "/", k) for k in range(1, LEVELS + 1)]
-    domains = [F.substring_index(host, ".", -k) for k in range(2, LEVELS + 1)]
-    return F.array_distinct(F.array(name, *folders, *domains))
+    parts, labels = F.split(name, "/"), F.split(F.substring_index(name, "/", 1), r"\.")
+    folders = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
+    domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
+                          lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    return F.array_distinct(F.concat(folders, domains))
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame, url_column: str = "url",

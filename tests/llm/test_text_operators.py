@@ -265,6 +265,12 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     assert len(rows) == 8
 
 
+def test_deep_folders_and_domains_are_looked_up(spark):
+    name = "a.b.c.d.e.f.g.h.i.example/1/2/3/4/5/6/7/8/9/10"
+    names = spark.range(1).select(url_filters.covering_names(F.lit(name))).first()[0]
+    assert {name, name[:-3], "b.c.d.e.f.g.h.i.example", "i.example"} <= set(names) and "example" not in names
+
+
 def test_empty_tables_give_empty_results(spark, model_file):
     docs = frame(spark, []).withColumn("lang", F.lit("aa"))
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
