@@ -7,13 +7,16 @@ Each job takes the session and the folder that holds ``documents``, ``labels``,
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (decontamination, language_id, near_duplicates, page_text, quality_model, quality_rules,
-                          segmentation, token_counts, toxicity)
+                          segmentation, source_divergence, token_counts, toxicity, vector_codes, warc)
 from starload.llm.common import remainder
+from starload.runtime import materialize, new_scratch_path
+from starload.sources.storage import storage_of
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +86,34 @@ def restored_segmentations(documents: DataFrame) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, and which."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector as 16 codes, its error, and that of all with its label."""
+    codes, codebooks = vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+    rows = materialize(codes, "codes")
+    # Labels are few and this table is written first, so the planner knows its size.
+    errors = materialize(rows.groupBy(F.col("label").alias("same")).agg(F.try_sum("error").alias("label_error")), "errors")
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return rows.join(errors, F.col("label").eqNullSafe(F.col("same")), "left").select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"), "label")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The distances between the sources of each language, and their typical terms."""
+    return source_divergence.compare_sources(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from web archives written for it."""
+    pages = table(spark, folder, "pages")
+    place = new_scratch_path(spark, "warc")
+    storage, inner = storage_of(place)
+    storage.create_dir(inner)
+    records = warc.read_archives(warc.write_archives(pages, place), with_data=False)
+    kind = pages.schema["page_id"].dataType
+    return records.select(
+        warc.record_key("record_id").cast(kind).alias("page_id"), F.col("bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
+        warc.record_key("refers_to").cast(kind).alias("refers_to"))
