@@ -49,3 +49,19 @@ def csv_field_count(line: Column) -> Column:
     """
     unquoted = F.regexp_replace(line, r'"[^"]*"', "")
     return F.length(F.regexp_replace(unquoted, "[^,]", "")) + F.lit(1)
+
+
+def csv_fields(line: Column) -> Column:
+    """All fields of one CSV line, however many.
+
+    Commas within quotes are masked while the line is cut at the others.
+    """
+    mask = "\u0001"
+    parts = F.transform(F.split(line, '"', -1), lambda s, i: F.when(i % 2 == 1, F.translate(s, ",", mask)).otherwise(s))
+
+    def plain(field: Column) -> Column:
+        whole = F.translate(field, mask, ",")
+        inner = F.replace(F.substr(whole, F.lit(2), F.length(whole) - 2), F.lit('""'), F.lit('"'))
+        return F.when(whole.startswith('"') & whole.endswith('"') & (F.length(whole) > 1), inner).otherwise(whole)
+
+    return F.transform(F.split(F.array_join(parts, '"'), ",", -1), plain)
