@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from starload.functions import dates, measures, text
 from starload.operators import dedup, dimensions, facts, quality, reports
 from starload.operators.staging import (
+    UnparseableDates,
     accepted_lines,
     candidate_lines,
     csv_lines,
+    fail_on_unparseable_dates,
     is_long,
     is_short,
     number_records,
@@ -34,7 +36,9 @@ from starload.operators.staging import (
 from starload.plans import fresh
 from starload.plans import runs as R
 from starload.plans import validation
-from starload.plans.warehouse import read_stored
+from starload.plans.salvage import salvage_runs
+from starload.plans.saved import SavedWarehouse
+from starload.plans.warehouse import read_stored, star_rows
 from starload.runtime import (
     INDEX_BUCKET_ROWS,
     consecutive_index,
@@ -62,6 +66,11 @@ def _staged(spark, folder, load_ts=None, by_run=False, persist=True):
     return stage(_accepted(spark, folder), load_ts=load_ts, by_run=by_run, persist=persist)
 
 
+def staged_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole inbox staged as one batch."""
+    return _staged(spark, folder)
+
+
 def _stored(spark, folder):
     return read_stored(spark, folder)
 
@@ -129,16 +138,21 @@ def tag_source_file(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def transform_orders(spark: SparkSession, folder: str, load_ts: _dt.datetime | None = None) -> DataFrame:
-    """The staged batch; no rows at all when any date text is no date."""
-    staged = _staged(spark, folder, load_ts)
-    out = staged.select(
+def transformed_batch(spark: SparkSession, folder: str, load_ts: _dt.datetime | None = None) -> DataFrame:
+    """The staged batch; fails when any date text is no date."""
+    return fail_on_unparseable_dates(_staged(spark, folder, load_ts)).select(
         "RecordId", "file", "OrderNumber", F.col("client_name").alias("ClientName"),
         F.col("payment_date").alias("PaymentDate"), "LoadDate",
     )
-    if unparseable_dates(staged).limit(1).count():
-        return out.limit(0)
-    return out
+
+
+def transform_orders(spark: SparkSession, folder: str, load_ts: _dt.datetime | None = None) -> DataFrame:
+    """The staged batch, or no rows at all if ``transformed_batch`` fails."""
+    try:
+        return transformed_batch(spark, folder, load_ts)
+    except UnparseableDates:
+        return spark.createDataFrame([], "RecordId bigint, file string, OrderNumber string, ClientName string, "
+                                         "PaymentDate timestamp_ntz, LoadDate timestamp")
 
 
 def union_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,7 +310,7 @@ def validated_load(spark: SparkSession, folder: str, report_dir: str | None = No
     """
     staged = _staged(spark, folder, by_run=True)
     m = _manifest(spark, folder)
-    cands = dedup.load_candidates(staged, ["batch_no"])
+    cands = dedup.written_candidates(staged, ["batch_no"])
     report = quality.not_null_violations(cands, ["batch_no"]).withColumn("problem", F.lit("null")).unionByName(
         quality.type_bound_violations(cands, ["batch_no"])
     )
@@ -541,7 +555,7 @@ def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def _built_facts(spark, folder, staged):
     s = _stored(spark, folder)
-    cands = dedup.load_candidates(staged)
+    cands = dedup.written_candidates(staged)
     clients = materialize(dimensions.upsert_clients(s.clients, cands["clients"]), "dim_clients")
     products = materialize(dimensions.upsert_products(s.products, cands["products"]), "dim_products")
     payments = materialize(dimensions.insert_ignore_payments(s.payments, cands["payments"]), "dim_payment")
@@ -603,6 +617,51 @@ def load_runs_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _run_outputs(outcomes, initial)
 
 
+SAVED_COLUMNS = ["order_number", "client_key", "client_name", "delivery_address", "product_key", "product_name",
+                 "product_type", "payment_key", "payment_billing_code", "payment_date", "unit_price", "product_quantity",
+                 "total_price", "loaded_run"]
+WITHDRAWN_COLUMNS = ["order_number", "client_name", "delivery_address", "product_name", "product_type",
+                     "payment_billing_code", "payment_type", "unit_price", "product_quantity", "total_price", "loaded_run"]
+
+
+def _saved_loads(spark, folder, warehouse_dir):
+    """A saved warehouse after each delivery run was loaded in a start of its own,
+    which knows only the saved folder and that run's files."""
+    place = warehouse_dir or new_scratch_path(spark, "saved_warehouse")
+    SavedWarehouse(spark, place).create(_stored(spark, folder))
+    files = _manifest(spark, folder)
+    for run in sorted(r.batch_no for r in files.select("batch_no").distinct().collect()):
+        own = F.col("batch_no") == run
+        SavedWarehouse(spark, place).load(R.prepare_inbox(_raw(spark, folder).where(own), files.where(own)), [run], run)
+    return SavedWarehouse(spark, place)
+
+
+def resume_saved_warehouse(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The facts with their dimensions after loading each run onto the warehouse saved by the one before."""
+    return star_rows(_saved_loads(spark, folder, warehouse_dir).open()).select(*SAVED_COLUMNS)
+
+
+def withdraw_delivery_run(spark: SparkSession, folder: str, withdrawn_run: int = 2,
+                          warehouse_dir: str | None = None) -> DataFrame:
+    """The facts with their dimensions after one loaded run was taken back out."""
+    saved = _saved_loads(spark, folder, warehouse_dir)
+    saved.withdraw(withdrawn_run)
+    return star_rows(saved.open()).select(*WITHDRAWN_COLUMNS)
+
+
+def salvage_refused_runs(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every line of the refused runs with the reasons that keep it out; the others are loaded.
+
+    The faulty lines are written whole to ``quarantine_dir``.
+    """
+    initial, inbox = _stored(spark, folder), _inbox(spark, folder)
+    outcomes = R.incremental_load(initial, inbox, policy="quarantine")
+    refused = [o.run for o in outcomes if not o.loaded]
+    judged, _ = salvage_runs(outcomes[-1].state, inbox, refused, max(o.run for o in outcomes) + 1)
+    written(judged.where(F.size("reasons") > 0), quarantine_dir, "faulty_lines")
+    return judged.select("file_id", "line_no", (F.size("reasons") > 0).alias("quarantined"), "reasons")
+
+
 def archive_processed_files(spark: SparkSession, folder: str) -> DataFrame:
     """When each delivered file leaves the inbox under run-by-run loading."""
     initial = _stored(spark, folder)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.runtime import materialize
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
                order: str = "RecordId") -> DataFrame:
@@ -115,3 +117,8 @@ def load_candidates(staged: DataFrame, groups: Sequence[str] = ()) -> dict[str,
         "products": dedup_products(staged, groups),
         "facts": dedup_fact_orders(staged, groups=groups),
     }
+
+
+def written_candidates(staged: DataFrame, groups: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The candidates, written once for the checks and loads that read them."""
+    return {name: materialize(df, name) for name, df in load_candidates(staged, groups).items()}

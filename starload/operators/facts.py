@@ -56,19 +56,6 @@ def build_fact_orders(staged: DataFrame, clients: DataFrame, products: DataFrame
     return facts.select(*FACT_BUILD_COLUMNS)
 
 
-def as_fact_rows(built: DataFrame) -> DataFrame:
-    """Built facts in warehouse types (money as DECIMAL(10,2))."""
-    return built.select(
-        "order_number",
-        "client_key",
-        "product_key",
-        "payment_key",
-        money(F.col("unit_price")).alias("unit_price"),
-        "product_quantity",
-        money(F.col("total_price")).alias("total_price"),
-    )
-
-
 def _versions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Distinct (order_number, money as DECIMAL(10,2), quantity) versions with their origin."""
     st = stored.select(
@@ -121,8 +108,15 @@ def append_status(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def facts_to_append(stored: DataFrame, built: DataFrame) -> DataFrame:
-    """Built facts (warehouse types) that equal no stored fact on number and measures."""
-    rows = as_fact_rows(built)
+    """Built facts (warehouse types) that equal no stored fact on number and measures.
+
+    Prices that differ only beyond the second decimal are one version, so the
+    earliest of them is kept.
+    """
     keys = ["order_number", "unit_price", "product_quantity", "total_price"]
+    carried = ["client_key", "product_key", "payment_key"]
+    typed = built.withColumns({c: money(F.col(c)) for c in ("unit_price", "total_price")})
+    first = typed.groupBy(*keys).agg(F.min(F.struct("RecordId", *carried)).alias("_first")).select(*keys, "_first.*")
+    rows = first.select("order_number", *carried, "unit_price", "product_quantity", "total_price")
     st = stored.select(*keys)
     return rows.join(st, [rows[k].eqNullSafe(st[k]) for k in keys], "left_anti")

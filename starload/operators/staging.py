@@ -163,12 +163,16 @@ def unparseable_dates(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("PaymentDate").isNotNull() & F.col("payment_date").isNull())
 
 
+class UnparseableDates(ValueError):
+    """A batch holds payment dates that are no dates."""
+
+
 def fail_on_unparseable_dates(staged: DataFrame) -> DataFrame:
     """Raise when any staged date text is no date; otherwise return the batch."""
     bad = unparseable_dates(staged).select("file_name", "line_no", "PaymentDate").limit(5).collect()
     if bad:
         shown = ", ".join(f"{r.file_name}:{r.line_no} {r.PaymentDate!r}" for r in bad)
-        raise ValueError(f"unparseable payment dates in the batch: {shown}")
+        raise UnparseableDates(f"unparseable payment dates in the batch: {shown}")
     return staged
 
 

@@ -11,9 +11,7 @@ is a set-based Spark plan.
 Policies for a refused run:
 
 * ``carry``: its files wait and join the next run (the inbox is not emptied);
-* ``quarantine``: its files are set aside and never loaded;
-* ``refresh``: every run starts from empty tables and a refused run keeps the
-  previous tables.
+* ``quarantine``: its files are set aside and never loaded.
 """
 
 from __future__ import annotations
@@ -25,11 +23,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starload.operators import dimensions, facts
-from starload.operators.dedup import load_candidates
+from starload.operators.dedup import written_candidates
 from starload.operators.staging import accepted_lines, candidate_lines, rejected_files, stage
 from starload.plans import validation
-from starload.plans.warehouse import Warehouse, empty_warehouse, with_lineage, write_warehouse
-from starload.runtime import materialize, new_scratch_path
+from starload.plans.warehouse import Warehouse, with_lineage, write_warehouse
+from starload.runtime import materialize, new_scratch_path, written
 
 
 @dataclass(frozen=True)
@@ -40,6 +38,10 @@ class Inbox:
     accepted: DataFrame  # accepted lines, not yet numbered
     rejects: DataFrame  # rejected files
 
+    def in_batches(self, batches: list[int]) -> DataFrame:
+        """The manifest of some delivery runs."""
+        return self.manifest.filter(F.col("batch_no").isin(batches))
+
     def runs(self) -> list[int]:
         return sorted(r.batch_no for r in self.manifest.select("batch_no").distinct().collect())
 
@@ -77,11 +79,11 @@ class RunOutcome:
         return out
 
 
-def stage_run(inbox: Inbox, batches: list[int], run: int,
-              load_ts: _dt.datetime | None = None) -> DataFrame:
-    """Number the accepted lines of ``batches`` as one run."""
+def stage_run(inbox: Inbox, batches: list[int], run: int, load_ts: _dt.datetime | None = None,
+              folder: str | None = None) -> DataFrame:
+    """Number the accepted lines of ``batches`` as one run, written once (to ``folder``)."""
     lines = inbox.accepted.filter(F.col("batch_no").isin(batches)).withColumn("batch_no", F.lit(run))
-    return stage(lines, load_ts=load_ts)
+    return written(stage(lines, load_ts=load_ts, persist=False), folder, "staged")
 
 
 def run_rules(staged: DataFrame, candidates, inbox: Inbox, batches: list[int], run: int,
@@ -91,7 +93,7 @@ def run_rules(staged: DataFrame, candidates, inbox: Inbox, batches: list[int], r
     Both come back from one job: the conflict count rides along as one more
     row of the small rule table.
     """
-    man = inbox.manifest.filter(F.col("batch_no").isin(batches)).withColumn("batch_no", F.lit(run))
+    man = inbox.in_batches(batches).withColumn("batch_no", F.lit(run))
     runs = staged.sparkSession.createDataFrame([(run,)], "batch_no int")
     table = validation.rule_table(runs, validation.rule_violations(staged, candidates, man))
     if stored_facts is not None:
@@ -119,7 +121,7 @@ def load_run(state: Warehouse, inbox: Inbox, batches: list[int], run: int,
     """
     if staged is None:
         staged = stage_run(inbox, batches, run, load_ts)
-    cands = load_candidates(staged, ["batch_no"])
+    cands = written_candidates(staged, ["batch_no"])
     rules, conflicts = run_rules(staged, cands, inbox, batches, run, state.fact_orders())
     outcome = RunOutcome(run, batches, False, rules, conflicts, state, staged=staged)
     if outcome.blocking_rules() or staged.isEmpty():
@@ -154,21 +156,14 @@ def incremental_load(state: Warehouse, inbox: Inbox, policy: str = "carry",
     outcomes = []
     waiting: list[int] = []
     for run in inbox.runs():
-        if policy == "refresh":
-            base, batches = empty_warehouse(state.clients.sparkSession), [run]
-        elif policy == "carry":
-            base, batches = state, waiting + [run]
-        else:
-            base, batches = state, [run]
-        out = load_run(base, inbox, batches, run, load_ts)
+        batches = waiting + [run] if policy == "carry" else [run]
+        out = load_run(state, inbox, batches, run, load_ts)
         outcomes.append(out)
         if out.loaded:
             state = out.state
             waiting = []
         elif policy == "carry":
             waiting = batches
-        if policy == "refresh" and not out.loaded:
-            out.state = state
     return outcomes
 
 
@@ -181,13 +176,6 @@ def final_facts(outcomes: list[RunOutcome], initial: Warehouse) -> DataFrame:
     return state.facts
 
 
-def run_table(outcomes: list[RunOutcome]) -> DataFrame:
-    """Small driver-built table of run outcomes (one row per run)."""
-    spark = outcomes[0].state.clients.sparkSession
-    rows = [(o.run, o.loaded, ",".join(o.blocking_rules())) for o in outcomes]
-    return spark.createDataFrame(rows, "batch_no int, loaded boolean, blocking_rules string")
-
-
 def archive_runs(manifest: DataFrame, outcomes: list[RunOutcome]) -> DataFrame:
     """When each file leaves the inbox: after the first accepted run at or after its own."""
     accepted = [o.run for o in outcomes if o.loaded]

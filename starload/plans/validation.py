@@ -27,8 +27,8 @@ RULES = {
 
 
 def payment_column_missing(manifest: DataFrame, groups: Sequence[str] = ("batch_no",)) -> DataFrame:
-    """Per run: 1 when none of its CSV files has a PaymentDate column, 0 otherwise."""
-    has = F.col("file_name").endswith(".csv") & F.coalesce(F.array_contains("layout", "PaymentDate"), F.lit(False))
+    """Per run: 1 when none of its files has a PaymentDate column, 0 otherwise."""
+    has = F.coalesce(F.array_contains("layout", "PaymentDate"), F.lit(False))
     return manifest.groupBy(*groups).agg(
         F.when(~F.bool_or(has), 1).otherwise(0)
         .cast("bigint").alias("violations")

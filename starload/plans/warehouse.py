@@ -88,6 +88,7 @@ def write_warehouse(state: Warehouse, folder: str | None = None) -> Warehouse:
     return Warehouse(out["dim_clients"], out["dim_products"], out["dim_payment"], out["fact_orders"])
 
 
-def row_counts(state: Warehouse) -> dict[str, int]:
-    """Row count of each table (one small job per table)."""
-    return {name: df.count() for name, df in state.tables().items()}
+def star_rows(state: Warehouse) -> DataFrame:
+    """Every fact with the attributes that its keys name, null where a dimension lacks the key."""
+    return (state.facts.join(state.clients.select("client_key", "client_name", "delivery_address"), "client_key", "left")
+            .join(state.products, "product_key", "left").join(state.payments.drop("currency"), "payment_key", "left"))
