@@ -77,10 +77,8 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restored_segmentations(documents: DataFrame) -> DataFrame:
-    sampled = segmentation.sample_segmentations(documents.select("doc_id", "text"), model_file())
-    return segmentation.decode_tokens(sampled, model_file()).select(
-        "doc_id", "sample", "tokens", F.size("tokens").alias("n_tokens"), "log_prob", "log_inclusion",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    sampled = segmentation.sample_segmentations(documents.select("doc_id", "text"), model_file(), verify=True)
+    return sampled.select("doc_id", "sample", "tokens", F.size("tokens").alias("n_tokens"), "log_prob", "log_inclusion", "restored")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from starload.llm.common import chunks, texts_of
 from starload.llm.token_counts import PRE_TOKEN, SPACE
 
 #: Lattice edges a task remembers before it starts anew.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_000_000
 #: Code points of texts, and of new words, handled at a time. A place in a word
 #: has about five edges, and each takes some hundred bytes while it is built.
 TEXT_CHARS, WORD_CHARS = 250_000, 50_000
@@ -37,7 +37,7 @@ ROWS = 500
 #: The perturbations that ``uniform`` can give differ by less than this.
 SPREAD = 42
 #: Equal parts of a place's probability for which the edge to start from is noted.
-PARTS = 8
+PARTS = 4
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -62,7 +62,7 @@ class Column:
     def extend(self, values: np.ndarray) -> None:
         size = self.size + len(values)
         if size > len(self.room):
-            room = np.empty(size + size // 2, dtype=self.room.dtype)
+            room = np.empty(2 * size, dtype=self.room.dtype)
             room[: self.size] = self.values
             self.room = room
         self.room[self.size : size] = values
@@ -101,15 +101,21 @@ class Lattices:
         self.score = np.zeros(len(branches) + 1)
         for node, (i, score) in ends.items():
             self.ending[node], self.score[node] = i, score
+        # Most characters of a word begin no long piece, so the first step is a plain table.
+        first = self.branch < 1 << 21
+        self.opening = np.zeros(0x110000, dtype=np.int32)
+        self.opening[self.branch[first]] = self.child[first]
         self.unknown = -sharpness * log(10 * library.vocab_size())
         self.single = np.array([self.byte[c] if c < 128 else -1 for c in range(128)])
+        self.columns = {"first": Column(np.int64), "reach": Column(np.float64), "log": Column(np.float64),
+                        "next": Column(np.int32), "piece": Column(np.int32), "guide": Column(np.int32)}
         self.clear()
 
     def clear(self) -> None:
         self.start: dict[str, int] = {}
         self.states = 0
-        self.columns = {"first": Column(np.int64), "reach": Column(np.float64), "log": Column(np.float64),
-                        "next": Column(np.int32), "piece": Column(np.int32), "guide": Column(np.int32)}
+        for column in self.columns.values():
+            column.size = 0  # its room is used again
         self.refresh()
 
     def refresh(self) -> None:
@@ -124,10 +130,14 @@ class Lattices:
         place, node, size = np.arange(len(codes)), np.zeros(len(codes), dtype=np.int64), 0
         found, alone = [], np.zeros(len(codes), dtype=bool)
         while len(place):
-            key = (node << 21) + codes[place + size]
-            at = np.minimum(np.searchsorted(self.branch, key), len(self.branch) - 1)
-            fits = self.branch[at] == key
-            place, node, size = place[fits], self.child[at[fits]], size + 1
+            if size:
+                key = (node << 21) + codes[place + size]
+                at = np.minimum(np.searchsorted(self.branch, key), len(self.branch) - 1)
+                fits, after = self.branch[at] == key, self.child[at]
+            else:
+                after = self.opening[codes].astype(np.int64)
+                fits = after > 0
+            place, node, size = place[fits], after[fits], size + 1
             full = self.ending[node] >= 0
             found.append((place[full], place[full] + size, self.ending[node[full]], self.score[node[full]]))
             if size == 1:
@@ -333,7 +343,8 @@ class Decoder:
 
 
 def sample_segmentations(documents: DataFrame, model_file: str, samples: int = 2, sharpness: float = 1.0,
-                         id_column: str = "doc_id", text_column: str = "text", seed: int = 0) -> DataFrame:
+                         id_column: str = "doc_id", text_column: str = "text", seed: int = 0,
+                         verify: bool = False) -> DataFrame:
     """Up to ``samples`` rows for each document, each with another segmentation.
 
     Adds ``sample`` (1 has the highest perturbed value), ``tokens``,
@@ -341,33 +352,41 @@ def sample_segmentations(documents: DataFrame, model_file: str, samples: int = 2
     segmentation is among the samples. A higher ``sharpness`` favours the common
     pieces. The draws depend on the document's id and ``seed`` only. A null or
     empty text has one segmentation without tokens; a text that can be cut in
-    fewer ways than asked for has fewer rows.
+    fewer ways than asked for has fewer rows. With ``verify`` the tokens are decoded
+    again in the same task, and ``restored``, whether they spell the text, stands in
+    place of the text.
     """
-    added = ["sample", "tokens", "log_prob", "log_inclusion"]
+    added = ["sample", "tokens", "log_prob", "log_inclusion"] + (["restored", text_column] if verify else [])
     documents.sparkSession.sparkContext.addFile(model_file)
     file_name = model_file.rsplit("/", 1)[-1]
     schema = documents.drop(*added).schema
     names = list(schema.names)
     schema = (schema.add("sample", "integer").add("tokens", ArrayType(IntegerType())).add("log_prob", "double")
               .add("log_inclusion", "double"))
+    if verify:
+        schema = schema.add("restored", "boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(SparkFiles.get(file_name), samples, sharpness)
+        decoder = Decoder(SparkFiles.get(file_name)) if verify else None
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(at, ROWS)
                 ids = batch.column(id_column).to_pylist()
                 keys = np.array([hash_of(i, seed) for i in ids], dtype=np.uint64)
-                found = sampler.encode(texts_of(batch, text_column), keys)
+                texts = texts_of(batch, text_column)
+                found = sampler.encode(texts, keys)
                 rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
                 flat = [s for f in found for s in f]
                 cut = np.concatenate([[0], np.cumsum([len(s[0]) for s in flat])]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(cut), pa.array(
                     np.concatenate([s[0] for s in flat]).astype(np.int32) if flat else [], pa.int32()))
+                checked = [pa.array([decoder.decode(s[0]) == text for text, f in zip(texts, found) for s in f],
+                                    pa.bool_())] if verify else []
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(n).take(rows) for n in names],
                      pa.array([k + 1 for f in found for k in range(len(f))], pa.int32()), tokens,
-                     pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64())],
+                     pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64()), *checked],
                     names=schema.names)
 
     return documents.mapInArrow(run, schema)
