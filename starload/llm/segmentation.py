@@ -31,13 +31,11 @@ from starload.llm.token_counts import PRE_TOKEN, SPACE
 REMEMBERED = 1_000_000
 #: Code points of texts, and of new words, handled at a time. A place in a word
 #: has about five edges, and each takes some hundred bytes while it is built.
-TEXT_CHARS, WORD_CHARS = 250_000, 50_000
+TEXT_CHARS, WORD_CHARS = 500_000, 150_000
 #: Rows of a batch handled at a time.
 ROWS = 500
 #: The perturbations that ``uniform`` can give differ by less than this.
 SPREAD = 42
-#: Equal parts of a place's probability for which the edge to start from is noted.
-PARTS = 4
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -78,8 +76,7 @@ class Lattices:
 
     A state is a place in a word. ``reach`` holds, for each edge, its state's
     number plus the probability of this edge and those before it, so the first
-    edge that reaches state + chance is the piece drawn. ``guide`` tells where
-    to start looking for it.
+    edge that reaches state + chance is the piece drawn.
     """
 
     def __init__(self, model_file: str, sharpness: float):
@@ -108,7 +105,7 @@ class Lattices:
         self.unknown = -sharpness * log(10 * library.vocab_size())
         self.single = np.array([self.byte[c] if c < 128 else -1 for c in range(128)])
         self.columns = {"first": Column(np.int64), "reach": Column(np.float64), "log": Column(np.float64),
-                        "next": Column(np.int32), "piece": Column(np.int32), "guide": Column(np.int32)}
+                        "next": Column(np.int32), "piece": Column(np.int32)}
         self.clear()
 
     def clear(self) -> None:
@@ -119,12 +116,12 @@ class Lattices:
         self.refresh()
 
     def refresh(self) -> None:
-        self.first, self.reach, self.log, self.next, self.piece, self.guide = (
+        self.first, self.reach, self.log, self.next, self.piece = (
             c.values for c in self.columns.values())
 
     def edges(self, codes: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         """All pieces that fit at each place before its word's end: places,
-        next places, piece numbers and scores, in order of place and length. A
+        next places, piece numbers and scores, in order of place, the longest first. A
         character outside the vocabulary has the number -1 - its code point, or
         that of its byte."""
         place, node, size = np.arange(len(codes)), np.zeros(len(codes), dtype=np.int64), 0
@@ -150,7 +147,7 @@ class Lattices:
         number = np.where(code < 128, self.single[np.minimum(code, 127)], -1 - code)
         found.append((other, other + 1, number, self.unknown * width))
         start, stop, piece, score = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((stop, start))
+        order = np.argsort((start << 32) - stop)
         return start[order], stop[order], piece[order], score[order]
 
     def add(self, words: list[str]) -> None:
@@ -166,6 +163,7 @@ class Lattices:
 
         # Log-probability mass from each place to its word's end, last places first.
         left = end - np.arange(len(codes))
+        left = left.astype(np.uint16 if left.max() < 1 << 16 else np.int64)  # short numbers sort faster
         order = np.argsort(left[start], kind="stable")
         cut = np.searchsorted(left[start][order], np.arange(1, size.max() + 2))
         ahead = np.zeros(len(codes) + 1)
@@ -185,9 +183,8 @@ class Lattices:
         chance[first[first == last]] = 0
 
         known, reach = len(self.reach), self.states + start + np.clip(share, 0, 1)
-        guide = np.searchsorted(reach, self.states + np.arange(len(codes) * PARTS) / PARTS, side="right")
         added = {"first": first + known, "reach": reach, "log": chance, "piece": piece,
-                 "next": np.where(ended, -1, self.states + stop), "guide": guide + known}
+                 "next": np.where(ended, -1, self.states + stop)}
         for name, values in added.items():
             self.columns[name].extend(values)
         self.refresh()
@@ -204,9 +201,8 @@ class Lattices:
         length = np.zeros(len(states), dtype=np.int64)
         key = mixed(keys + mixed(np.array([sample + 1], dtype=np.uint64)))
         while len(row):
-            chance = uniform(key, len(steps))
-            target = state + chance
-            edge = self.guide[state.astype(np.int64) * PARTS + (chance * PARTS).astype(np.int64)]
+            target = state + uniform(key, len(steps))
+            edge = self.first[state]  # the longest piece, which is mostly the likeliest
             short = np.flatnonzero(self.reach[edge] < target)
             while len(short):
                 edge[short] += 1
