@@ -26,7 +26,12 @@ DIMENSIONS = 12
 FIT_ROWS = 400
 SEGMENT_CHARS = 200
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs such as a half or a raised two are none."""
+    return any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text))
 
 
 @dataclass
@@ -63,7 +68,7 @@ def segments(texts: list[str], labels: np.ndarray) -> tuple[list[str], np.ndarra
     pieces, of = [], []
     for text, label in zip(texts, labels):
         for start in range(0, len(text), SEGMENT_CHARS):
-            if LETTER.search(piece := text[start : start + SEGMENT_CHARS]):
+            if has_letter(piece := text[start : start + SEGMENT_CHARS]):
                 pieces.append(piece)
                 of.append(label)
     return pieces, np.array(of, dtype=np.int64)
@@ -77,7 +82,7 @@ def fit(texts: list[str], languages: list[str], epochs: int = 2, rate: float = 3
     the calibration texts are wrong. Without a usable text the model knows no
     language.
     """
-    usable = [(t, g) for t, g in zip(texts, languages) if t and g and LETTER.search(t)]
+    usable = [(t, g) for t, g in zip(texts, languages) if t and g and has_letter(t)]
     names = sorted({g for _, g in usable})
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (1 << BITS, DIMENSIONS)).astype(np.float32)
@@ -159,7 +164,7 @@ def identify(documents: DataFrame, model: LanguageModel, text_column: str = "tex
         model = shared.value
         for batch in batches:
             texts = texts_of(batch, text_column)
-            known = np.array([bool(model.languages and LETTER.search(t)) for t in texts], dtype=bool)
+            known = np.array([bool(model.languages and has_letter(t)) for t in texts], dtype=bool)
             chance = model.probabilities(texts) if model.languages else np.zeros((len(texts), 1))
             best, score = chance.argmax(axis=1), np.where(known, chance.max(axis=1), 0.0)
             language = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]

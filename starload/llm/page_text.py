@@ -22,17 +22,19 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|template|noscript|svg|textarea|select|title|iframe|object)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"'=]|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>]*+)|[\"'])*+)>|<[!?][^>]*>", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 TEXT_AREAS = {"article", "main"}
-SITE_AREAS = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "figure"}
+SITE_AREAS = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
 ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 SITE_ROLES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|header|footer|"
     r"sidebar|aside|complementary|contentinfo|cookies?|consent|notice|popup|modal|newsletter|subscribe|social|share|"
     r"related|comments?|respond|disqus|search|login)(?:$|[\s_-])", re.I)
+#: Names that mark a heading, not a part of the site, within an article.
+HEADING_ROLES = re.compile(r"(?:^|[\s_-])header(?=$|[\s_-])", re.I)
 #: How a line's surroundings mark it.
 TEXT, SITE, OPEN = 1, -1, 0
 #: Elements that end where another begins or their parent closes.
@@ -42,10 +44,16 @@ LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 def page_lines(html: str) -> list[tuple[str, int]]:
     """A page's blocks of text in order, each with what its markup says of it.
 
-    White space inside a block becomes one space; empty blocks are left out.
+    White space inside a block becomes one space; empty blocks are left out. The
+    names of an element that holds the page's first article say nothing of that.
     """
     lines, buffer, stack = [], [], []
     state, at = OPEN, 0
+    named, begun = False, False  # whether only a name marks this part as the site's; whether an article began
+
+    def roles_of(attributes: str) -> str:
+        roles = " ".join(r.strip("\"'") for r in ROLE.findall(attributes))
+        return HEADING_ROLES.sub(" ", roles) if state == TEXT else roles
 
     def close() -> None:
         if text := " ".join(unescape("".join(buffer)).split()):
@@ -60,7 +68,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             buffer.append(" ")
         if not name:
             continue
-        if name in INLINE and not SITE_ROLES.search(" ".join(r.strip("\"'") for r in ROLE.findall(found[4]))):
+        if name in INLINE and not SITE_ROLES.search(roles_of(found[4])):
             if name == "br":
                 buffer.append(" ")
             if not found[2] or all(s[0] != name for s in stack[-3:]):
@@ -69,18 +77,20 @@ def page_lines(html: str) -> list[tuple[str, int]]:
         if found[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
-                    state = stack[i][1]
+                    state, named = stack[i][1:]
                     del stack[i:]
                     break
         elif name not in VOID and not found[4].endswith("/"):
             if name in LOOSE and stack and stack[-1][0] == name:
-                state = stack.pop()[1]
-            stack.append((name, state))
-            roles = " ".join(r.strip("\"'") for r in ROLE.findall(found[4]))
-            if name in SITE_AREAS and not (name == "header" and state == TEXT) or SITE_ROLES.search(roles):
-                state = SITE
-            elif name in TEXT_AREAS and state != SITE:
-                state = TEXT
+                state, named = stack.pop()[1:]
+            stack.append((name, state, named))
+            by_name = name not in ("html", "body") and SITE_ROLES.search(roles_of(found[4]))
+            if name in SITE_AREAS and not (name == "header" and state == TEXT):
+                state, named = SITE, False
+            elif by_name and not (name in TEXT_AREAS and not begun):
+                state, named = SITE, named or state != SITE
+            elif name in TEXT_AREAS and (state != SITE or named and not begun):
+                state, named, begun = TEXT, False, True
     buffer.append(html[at:])
     close()
     return lines
