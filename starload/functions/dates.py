@@ -72,6 +72,20 @@ def billing_day(code: Column) -> Column:
     return F.substring_index(code, "-", -1)
 
 
+_CODE_DAY = r"-((?!0000)[0-9]{4})([0-9]{2})([0-9]{2})\z"
+
+
+def corrected_by_code(date: Column, code: Column) -> Column:
+    """The date moved to the day that ends the billing code, at its own time of day.
+
+    A null date becomes midnight of that day. If the code ends in no real calendar
+    day (``-yyyyMMdd``), the date stays.
+    """
+    day = _ts(*[_part(code, _CODE_DAY, i) for i in (1, 2, 3)])
+    since_midnight = date - date.cast("date").cast("timestamp_ntz")
+    return F.coalesce(day + since_midnight, F.when(date.isNull(), day), date)
+
+
 DATE_ONLY = "yyyy-MM-dd"
 DATE_TIME = "yyyy-MM-dd HH:mm:ss"
 

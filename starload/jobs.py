@@ -14,12 +14,14 @@ folder and the delivery manifest instead.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import dates, measures, text
-from starload.operators import dedup, dimensions, facts, quality, reports
+from starload.operators import clients as C
+from starload.operators import dedup, dimensions, facts, quality, reports, sales
 from starload.operators.staging import (
     UnparseableDates,
     accepted_lines,
@@ -38,6 +40,7 @@ from starload.plans import runs as R
 from starload.plans import validation
 from starload.plans.salvage import salvage_runs
 from starload.plans.saved import SavedWarehouse
+from starload.plans.tracing import trace_lines
 from starload.plans.warehouse import read_stored, star_rows
 from starload.runtime import (
     INDEX_BUCKET_ROWS,
@@ -719,3 +722,66 @@ def replay_batch_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- upkeep of the star
+
+
+def build_client_history(spark: SparkSession, folder: str, history_dir: str | None = None) -> DataFrame:
+    """Every version of the clients' delivery details over the accepted runs, written as a new table."""
+    initial = _stored(spark, folder)
+    outcomes = R.incremental_load(initial, _inbox(spark, folder), policy="quarantine")
+    clients, versions = outcomes[-1].state.clients if outcomes else initial.clients, C.stored_versions(initial.clients)
+    staged = [o.staged for o in outcomes if o.loaded]
+    details = [C.run_details(lines, clients) for lines in staged] or [versions.limit(0)]
+    history = C.client_history(versions, reduce(DataFrame.unionByName, details))
+    named = history.join(clients.select("client_key", "client_name"), "client_key")
+    return written(named.select("client_key", "client_name", "version", *C.DELIVERY, "from_run", "to_run"),
+                   history_dir, "dim_clients_history")
+
+
+def merge_duplicate_clients(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Which client each one was merged into, with the orders it has after that.
+
+    The merged dimension and the facts under their new client keys are written as new
+    tables to ``warehouse_dir``.
+    """
+    s, staged = _stored(spark, folder), _staged(spark, folder)
+    clients = materialize(dimensions.upsert_clients(s.clients, dedup.dedup_clients(staged)), "dim_clients")
+    keys = materialize(C.surviving_keys(clients), "client_keys")
+    built = _built_facts(spark, folder, staged).withColumns({c: measures.money(F.col(c)) for c in ("unit_price", "total_price")})
+    stored = s.fact_orders()
+    place = warehouse_dir or new_scratch_path(spark, "merged")
+    written(C.merged_clients(clients, keys), f"{place}/dim_clients", "dim_clients")
+    moved = written(C.redirected_facts(stored.unionByName(built.select(*stored.columns)), keys), f"{place}/fact_orders", "facts")
+    orders = moved.groupBy("client_key").agg(F.countDistinct("order_number").alias("orders"))
+    return keys.join(orders, "client_key", "left").select(
+        "client_key", "client_name", "kept_key", F.coalesce("orders", F.lit(0)).alias("orders"))
+
+
+def repair_payment_dates(spark: SparkSession, folder: str, dimension_dir: str | None = None) -> DataFrame:
+    """Each payment's date before and after its day was taken from the billing code.
+
+    The repaired dimension is written as a new table.
+    """
+    loaded = materialize(insert_ignore_dim_payment(spark, folder), "dim_payment")
+    day = dates.corrected_by_code(F.col("payment_date"), F.col("payment_billing_code"))
+    repaired = loaded.withColumn("loaded_date", F.col("payment_date")).withColumn("payment_date", day)
+    written(repaired.select(*loaded.columns), dimension_dir, "dim_payment")
+    return repaired.select("payment_key", "payment_billing_code", "loaded_date", "payment_date",
+                           (~F.col("payment_date").eqNullSafe(F.col("loaded_date"))).alias("repaired"))
+
+
+def trace_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The fate of every delivered line, and the line from which its order was loaded."""
+    initial, inbox = _stored(spark, folder), _inbox(spark, folder)
+    outcomes = R.incremental_load(initial, inbox, policy="quarantine")
+    return trace_lines(_raw(spark, folder), inbox, outcomes, R.final_facts(outcomes, initial))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    s = _stored(spark, folder)
+    return sales.products_bought_together(s.fact_orders(), s.products)
+
+
+def client_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    s = _stored(spark, folder)
+    return sales.retention_cohorts(s.fact_orders(), s.payments)

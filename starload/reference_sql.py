@@ -468,6 +468,63 @@ SELECT f.batch_no, p.product_type, c.Currency AS currency,
 FROM f JOIN ptype p USING (batch_no, ProductName) JOIN pcur c USING (batch_no, PaymentBillingCode)
 GROUP BY ALL"""
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT payment_key, product_key FROM fact_orders),
+n AS (SELECT product_key, count(*) AS n FROM b GROUP BY 1)
+SELECT x.product_key AS product_a, y.product_key AS product_b, any_value(p.product_name) AS name_a,
+       any_value(q.product_name) AS name_b, count(*) AS baskets, any_value(nx.n) AS baskets_a, any_value(ny.n) AS baskets_b,
+       count(*) * (SELECT count(DISTINCT payment_key) FROM b) / (any_value(nx.n) * any_value(ny.n)) AS lift
+FROM b x JOIN b y ON x.payment_key = y.payment_key AND x.product_key < y.product_key
+JOIN n nx ON nx.product_key = x.product_key JOIN n ny ON ny.product_key = y.product_key
+LEFT JOIN dim_products p ON p.product_key = x.product_key LEFT JOIN dim_products q ON q.product_key = y.product_key
+GROUP BY 1, 2"""
+
+CLIENT_RETENTION_COHORTS_SQL = """
+WITH b AS (
+  SELECT client_key, payment_key, CAST(date_trunc('month', payment_date) AS DATE) AS month
+  FROM fact_orders JOIN dim_payment USING (payment_key)
+), c AS (
+  SELECT *, min(month) OVER (PARTITION BY client_key) AS cohort_month FROM b
+), s AS (
+  SELECT cohort_month, count(DISTINCT client_key) AS cohort_clients FROM c GROUP BY 1
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later,
+       any_value(cohort_clients) AS cohort_clients, count(DISTINCT client_key) AS clients,
+       count(DISTINCT payment_key) AS payments, count(DISTINCT client_key) / any_value(cohort_clients) AS share
+FROM c JOIN s USING (cohort_month) GROUP BY 1, 2"""
+
+REPAIR_PAYMENT_DATES_SQL = "WITH loaded AS (" + INSERT_IGNORE_DIM_PAYMENT_SQL + r"""
+), d AS (
+  SELECT *, CASE WHEN regexp_matches(payment_billing_code, '-[0-9]{8}$')
+                 THEN CAST(try_strptime(right(payment_billing_code, 8), '%Y%m%d') AS DATE) END AS day
+  FROM loaded
+), r AS (
+  SELECT *, CASE WHEN day IS NULL THEN payment_date
+                 ELSE day + coalesce(CAST(payment_date AS TIME), TIME '00:00:00') END AS fixed
+  FROM d
+)
+SELECT payment_key, payment_billing_code, payment_date AS loaded_date, fixed AS payment_date,
+       fixed IS DISTINCT FROM payment_date AS repaired
+FROM r"""
+
+# Unicode white space, for DuckDB's regular expressions.
+_SPACES = r"[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+MERGE_DUPLICATE_CLIENTS_SQL = "WITH clients AS (" + UPSERT_DIM_CLIENTS_SQL + "), " + STAGED_CTE + f""",
+keys AS (
+  SELECT client_key, client_name, min(client_key) OVER (
+    PARTITION BY trim(regexp_replace(lower(client_name), '{_SPACES}', ' ', 'g'))) AS kept_key
+  FROM clients
+), f AS (
+  SELECT client_key, order_number FROM fact_orders
+  UNION ALL
+  SELECT client_key, OrderNumber FROM staged JOIN clients USING (client_name)
+  WHERE ProductName IS NOT NULL AND PaymentBillingCode IS NOT NULL
+), o AS (
+  SELECT kept_key AS client_key, count(DISTINCT order_number) AS orders FROM f JOIN keys USING (client_key) GROUP BY 1
+)
+SELECT client_key, client_name, kept_key, coalesce(orders, 0) AS orders FROM keys LEFT JOIN o USING (client_key)"""
+
 REFERENCE_SQL = {
     "add_record_id": ADD_RECORD_ID_SQL,
     "cast_measures": CAST_MEASURES_SQL,
@@ -508,4 +565,8 @@ REFERENCE_SQL = {
     "load_audit_counts": LOAD_AUDIT_COUNTS_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_type_bounds": CHECK_TYPE_BOUNDS_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "client_retention_cohorts": CLIENT_RETENTION_COHORTS_SQL,
+    "repair_payment_dates": REPAIR_PAYMENT_DATES_SQL,
+    "merge_duplicate_clients": MERGE_DUPLICATE_CLIENTS_SQL,
 }
