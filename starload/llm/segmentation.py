@@ -28,7 +28,7 @@ from starload.llm.common import chunks, texts_of
 from starload.llm.token_counts import PRE_TOKEN, SPACE
 
 #: Lattice edges a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 3_000_000
 #: Code points of texts, and of new words, handled at a time. A place in a word
 #: has about five edges, and each takes some hundred bytes while it is built.
 TEXT_CHARS, WORD_CHARS = 500_000, 150_000
@@ -145,10 +145,18 @@ class Lattices:
         code = codes[other]
         width = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
         number = np.where(code < 128, self.single[np.minimum(code, 127)], -1 - code)
-        found.append((other, other + 1, number, self.unknown * width))
-        start, stop, piece, score = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort((start << 32) - stop)
-        return start[order], stop[order], piece[order], score[order]
+        found.insert(0, (other, other + 1, number, self.unknown * width))
+        count = np.zeros(len(codes), dtype=np.int64)
+        for place, *_ in found:
+            count[place] += 1  # a place has one piece of each length at most
+        free = np.cumsum(count) - count
+        out = tuple(np.empty(count.sum(), dtype=x.dtype) for x in found[0])
+        for columns in reversed(found):
+            at = free[columns[0]]
+            free[columns[0]] += 1
+            for target, values in zip(out, columns):
+                target[at] = values
+        return out
 
     def add(self, words: list[str]) -> None:
         """Build the lattices of new words. Edges lead to the next state, or to
@@ -175,7 +183,8 @@ class Lattices:
                 new = np.flatnonzero(np.diff(start[edge], prepend=-1))
                 ahead[start[edge[new]]] = np.logaddexp.reduceat(total, new)
         chance = np.minimum(score + np.where(ended, 0, ahead[stop]) - ahead[start], 0)
-        first = np.searchsorted(start, np.arange(len(codes)))
+        count = np.bincount(start, minlength=len(codes))
+        first = np.cumsum(count) - count
         share = np.cumsum(np.exp(chance))
         share -= np.concatenate([[0], share])[first][start]
         last = np.append(first[1:], len(start)) - 1
@@ -326,16 +335,25 @@ class Sampler:
 class Decoder:
     def __init__(self, model_file: str):
         library = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self.spelling = [b""] * library.vocab_size()
+        spelling = [b""] * library.vocab_size()
         for i in range(library.vocab_size()):
             if library.is_byte(i):
-                self.spelling[i] = bytes([int(library.id_to_piece(i)[3:5], 16)])
+                spelling[i] = bytes([int(library.id_to_piece(i)[3:5], 16)])
             elif not (library.is_control(i) or library.is_unknown(i)):
-                self.spelling[i] = library.id_to_piece(i).replace(SPACE, " ").encode()
+                spelling[i] = library.id_to_piece(i).replace(SPACE, " ").encode()
+        self.letters = np.frombuffer(b"".join(spelling), dtype=np.uint8)
+        self.size = np.array([len(x) for x in spelling], dtype=np.int64)
+        self.start = np.cumsum(self.size) - self.size
 
     def decode(self, tokens: np.ndarray) -> str:
         """The text of token numbers; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.spelling.__getitem__, tokens.tolist()))[1:].decode("utf-8", "replace")
+        return b"".join(self.spelled(tokens[i : i + TEXT_CHARS]) for i in range(0, len(tokens), TEXT_CHARS))[1:].decode(
+            "utf-8", "replace")
+
+    def spelled(self, tokens: np.ndarray) -> bytes:
+        size = self.size[tokens]
+        letter = np.repeat(self.start[tokens] - np.cumsum(size) + size, size)
+        return self.letters[letter + np.arange(len(letter))].tobytes()
 
 
 def sample_segmentations(documents: DataFrame, model_file: str, samples: int = 2, sharpness: float = 1.0,
