@@ -1,13 +1,18 @@
 """Edge cases of the load rules on small made-up inboxes."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from starload import jobs
 from starload.functions import dates
+from starload.operators import quality
+from starload.operators.dedup import load_candidates
+from starload.operators.staging import accepted_lines, candidate_lines, stage
 from starload.runtime import consecutive_index
+from starload.sources.landed import raw_lines_from_folder
 from tests.builders import STD, line, write_inbox
 
 
@@ -255,3 +260,41 @@ def test_price_above_the_bound_is_null_even_if_it_rounds_down(spark):
         line("PO1-1", up="99999999.994"), line("PO1-2", up="99999999.99")])])
     out = jobs.project_warehouse_columns(spark, folder)
     assert _rows(out, "line_no", "unit_price") == [(1, None), (2, Decimal("99999999.99"))]
+
+
+def test_java_compiles_the_code_that_reads_lines(spark, capsys):
+    """Java only interprets methods of more than 8,000 bytes, which is many times slower."""
+    d = write_inbox(spark, [("a.csv", 1, STD, "utf-8", [line("PO1-1")])])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        candidate_lines(raw_lines_from_folder(spark, d)).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_counted_violations_equal_the_listed_ones(spark):
+    long = "x" * 256
+    d = write_inbox(spark, [
+        ("a.csv", 1, STD, "utf-8", [line("PO1-1", country="NA", city=""), line("PO2-1", addr=long, product=long),
+                                    line("PO3-1", up="100000000.00", total="100000000.5", ptype="NA")]),
+        ("b.csv", 2, STD, "utf-8", [line("PO4-1")]),
+    ])
+    cands = load_candidates(stage(accepted_lines(raw_lines_from_folder(spark, d)), by_run=True), ["batch_no"])
+    counted = {(r.batch_no, r.rule): r.violations for r in
+               quality.value_violations(cands, ["batch_no"]).groupBy("batch_no", "rule").agg(F.sum("violations").alias("violations")).collect()}
+    bounds = quality.type_bound_violations(cands, ["batch_no"])
+    assert counted == {
+        (1, "not_null"): quality.not_null_violations(cands, ["batch_no"]).count(),
+        (1, "decimal"): bounds.where("problem = 'overflow'").count(),
+        (1, "length"): bounds.where("problem = 'length'").count(),
+    } == {(1, "not_null"): 3, (1, "decimal"): 2, (1, "length"): 2}
+
+
+def test_facts_are_collapsed_without_sorting(spark, capsys):
+    d = write_inbox(spark, [("a.csv", 1, STD, "utf-8", [line("PO1-1"), line("PO1-1")])])
+    facts = load_candidates(stage(accepted_lines(raw_lines_from_folder(spark, d))))["facts"]
+    facts.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    assert facts.count() == 1
