@@ -2,15 +2,13 @@
 
 A document is the set of its word shingles. Documents with equal sets are
 grouped first and stand in as one. The others walk down several independent
-random trees: at each depth a node splits by the value that one of its members'
-minwise hash functions takes, so similar documents stay together longest. A
-document stops at the first node with few members, and all members of such a
-node are compared. Groups of copies keep nodes large however deep they go;
-there each member is compared with the node's most typical members, which costs
-a few comparisons a document, and with all that share a shingle with it which
-few members have. Candidates that look similar by their minwise values
-are confirmed on the full sets, and confirmed links are followed to components.
-Pairs whose documents are connected already need no comparison.
+random trees: a node splits by the value that one of its members' minwise hash
+functions takes, so similar documents stay together. Each document is compared
+with the first member of its nodes; these links gather most of a group of
+copies into one class, and later steps compare across classes only. All members
+of a small node are compared. Members of large nodes are compared if they share
+one of their rarest shingles, which similar sets always do. Candidates are
+confirmed on the full sets, and confirmed links are followed to components.
 """
 
 from __future__ import annotations
@@ -27,19 +25,16 @@ from starload.llm.common import chunks, reliable
 
 #: Minwise values a document keeps, and levels of a tree.
 VALUES = 64
-DEPTH = 14
-#: Documents in a large node at this depth are also compared by rare shingles.
-CROWDED_DEPTH = 4
-#: The least chance that two documents just at the threshold are compared.
+DEPTH = 4
+#: The least chance that two documents just at the threshold share a node.
 RECALL = 0.999
 #: A node with at most so many members is compared exhaustively.
 SMALL_NODE = 32
-#: Typical members, each the best of a random part, that every member of a
-#: larger node is compared with.
-TYPICAL = 12
-#: Candidates whose minwise values agree this much less than the threshold are
-#: dropped unconfirmed: four standard errors of the estimate.
+#: Members of a small node whose minwise values agree this much less than the
+#: threshold are dropped unconfirmed: four standard errors of the estimate.
 MARGIN = 0.19
+#: Entries of the table that tells how common a shingle is.
+SLOTS = 1 << 22
 
 _RNG = np.random.default_rng(20240229)
 _BYTE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -96,29 +91,22 @@ def minwise(shingles: np.ndarray) -> np.ndarray:
 
 
 def trees_for(percent: int) -> int:
-    """How many trees reach ``RECALL`` at the threshold.
-
-    Two documents of that similarity stay together down to the crowded depth
-    with this chance in each tree. By then their node is small, or both are
-    compared by rare shingles.
-    """
-    together = min(percent / 100, 0.999) ** CROWDED_DEPTH
+    """How many trees reach ``RECALL`` at the threshold."""
+    together = min(percent / 100, 0.999) ** DEPTH
     return ceil(log(1 - RECALL) / log(1 - together))
 
 
-def nodes(values: np.ndarray, tree: int, depth: int) -> np.ndarray:
-    """The nodes that documents (rows of minwise values) pass in a tree, root
-    left out. A node draws where its members' next value is taken from."""
+def nodes(values: np.ndarray, tree: int) -> np.ndarray:
+    """The node where each document (a row of minwise values) ends in a tree. A
+    node draws where its members' next value is taken from."""
     rows = np.arange(len(values))
-    out = np.empty((len(values), depth), dtype=np.uint64)
     node = np.full(len(values), mixed(np.uint64([tree + 1]) * np.uint64(_BASE))[0])
     draw = node
-    for d in range(depth):
+    for d in range(DEPTH):
         at = ((draw >> np.uint64(8)) + np.uint64(d) * (draw | np.uint64(1))) % np.uint64(VALUES)
         node = mixed(node * np.uint64(_BASE) + values[rows, at.astype(np.int64)])
         draw = node if d == 0 else draw
-        out[:, d] = node
-    return out.view(np.int64)
+    return node.view(np.int64)
 
 
 def describe(documents: DataFrame, words: int, id_column: str, text_column: str) -> DataFrame:
@@ -139,39 +127,33 @@ def describe(documents: DataFrame, words: int, id_column: str, text_column: str)
     return documents.select(id_column, text_column).mapInArrow(run, schema)
 
 
-def places(described: DataFrame, kind: str, trees: int, first: int, last: int) -> DataFrame:
-    """A row for each node that a document passes between two depths. Rows with
-    a ``tree`` are placed in that tree only."""
+def places(described: DataFrame, kind: str, trees: int) -> DataFrame:
+    """The node of each document in each tree: ``id, node``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
             values = np.frombuffer(b"".join(batch.column("mins").to_pylist()), np.uint32).reshape(-1, VALUES)
-            only = batch.column("tree").to_numpy() if "tree" in batch.schema.names else None
             for tree in range(trees):
-                rows = np.arange(len(values)) if only is None else np.flatnonzero(only == tree)
-                found = nodes(values[rows], tree, last)[:, first - 1 :]
-                for d in range(found.shape[1]):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("id").take(pa.array(rows)), pa.array(np.full(len(rows), tree, np.int32)),
-                         pa.array(np.full(len(rows), first + d, np.int32)), pa.array(found[:, d])],
-                        names=["id", "tree", "depth", "node"])
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(nodes(values, tree))], names=["id", "node"])
 
-    return described.mapInArrow(run, f"id {kind}, tree int, depth int, node long")
+    return described.select("id", "mins").mapInArrow(run, f"id {kind}, node long")
 
 
 def similar_within(groups: DataFrame, kind: str, least: float) -> DataFrame:
-    """Pairs inside each row's ``members`` whose minwise values agree enough."""
+    """Pairs of different classes inside each row's ``members`` whose minwise
+    values agree enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = [], []
             for members in batch.column("members").to_pylist():
                 ids = [m["id"] for m in members]
+                known = {c: n for n, c in enumerate({m["class"] for m in members})}
+                classes = np.array([known[m["class"]] for m in members])
                 values = np.frombuffer(b"".join(m["mins"] for m in members), np.uint32).reshape(-1, VALUES)
                 for i in range(len(ids) - 1):
-                    for j in np.flatnonzero((values[i + 1 :] == values[i]).mean(axis=1) >= least):
+                    alike = (values[i + 1 :] == values[i]).mean(axis=1) >= least
+                    for j in np.flatnonzero(alike & (classes[i + 1 :] != classes[i])):
                         a, b = ids[i], ids[i + 1 + j]
                         left.append(min(a, b))
                         right.append(max(a, b))
@@ -181,68 +163,75 @@ def similar_within(groups: DataFrame, kind: str, least: float) -> DataFrame:
     return groups.mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def rare_groups(texts: DataFrame, kind: str, words: int) -> DataFrame:
-    """``node, id``: the documents that have a shingle in common which few have.
+def commonness(texts: DataFrame, words: int) -> np.ndarray:
+    """How common shingles are, on a logarithmic scale, by hash modulo ``SLOTS``;
+    0 for those in few texts. Shingles that share an entry get the larger value."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()], words)
+            shingle, count = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(count, pa.int64())],
+                                             names=["shingle", "count"])
+
+    counts = texts.select("text").mapInArrow(run, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
+    levels = (counts.where(F.col("count") > SMALL_NODE)
+              .groupBy(F.pmod("shingle", F.lit(SLOTS)).cast("int").alias("slot"))
+              .agg(F.max(F.round(4 * F.log2("count"))).cast("short").alias("level"))).toArrow()
+    table = np.zeros(SLOTS, dtype=np.uint8)
+    table[levels["slot"].to_numpy()] = levels["level"].to_numpy()
+    return table
+
+
+def rarest_shingles(texts: DataFrame, kind: str, words: int, percent: int) -> DataFrame:
+    """Each text's rarest shingles, so many that two similar texts have one in common.
 
-    What a crowd shares says nothing about two of its members; similar ones
-    among them also share what the others lack. A task sends each shingle once,
-    with its documents if they are few.
+    ``size`` is the size of the text's set and ``rest`` how many of its shingles
+    are at least as common as this one, itself included.
     """
+    table = commonness(texts, words)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()], words)
-            if not sets:
-                continue
-            every = np.concatenate(sets)
-            order = np.argsort(every, kind="stable")
-            shingle, first, count = np.unique(every[order], return_index=True, return_counts=True)
-            owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order]
-            few = count <= SMALL_NODE
-            ids = batch.column("id").take(pa.array(owner[np.repeat(few, count)]))
-            ends = np.cumsum(np.where(few, count, 0))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), ids)
-            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(count, pa.int64()), lists],
-                                             names=["shingle", "count", "ids"])
-
-    found = texts.mapInArrow(run, f"shingle long, count long, ids array<{kind}>").groupBy("shingle").agg(
-        F.sum("count").alias("count"), F.flatten(F.collect_list("ids")).alias("ids"))
-    groups = found.where(F.col("count").between(2, SMALL_NODE)).select(F.array_sort(F.array_distinct("ids")).alias("ids")).distinct()
-    return groups.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("id"))
-
-
-def candidates(described: DataFrame, texts: DataFrame, kind: str, words: int, percent: int) -> DataFrame:
-    """Pairs of documents that met in a tree, or by a rare shingle in a crowd,
-    and look similar."""
-    least, trees = percent / 100 - MARGIN, trees_for(percent)
-    mins = described.select("id", "mins")
-    top = places(described, kind, trees, 1, 1)
-    sizes = top.groupBy("node").count().where("count > 1")
-    top = reliable(top.join(sizes, "node"))
-
-    # Documents in large nodes walk on; the first small node ends a document's walk.
-    onward = top.where(F.col("count") > SMALL_NODE).select("id", "tree").join(mins, "id")
-    deep = places(onward, kind, trees, 2, DEPTH)
-    deep = reliable(deep.join(deep.groupBy("node").count(), "node"))
-    ends = (deep.where(F.col("count") <= SMALL_NODE).groupBy("id", "tree")
-            .agg(F.min("depth").alias("depth")).join(deep, ["id", "tree", "depth"]).where("count > 1"))
-    small = top.where(F.col("count") <= SMALL_NODE).select("node", "id").union(ends.select("node", "id"))
-    crowded = deep.where((F.col("depth") == CROWDED_DEPTH) & (F.col("count") > SMALL_NODE)).select("id").distinct()
-    small = small.union(rare_groups(texts.join(crowded, "id", "left_semi"), kind, words))
-    groups = small.join(mins, "id").groupBy("node").agg(F.collect_list(F.struct("id", "mins")).alias("members"))
-    pairs = similar_within(groups.select("members"), kind, least)
-
-    # A typical member shares its nodes with many others, in every tree.
-    large = deep.where(F.col("count") > SMALL_NODE)
-    weight = large.groupBy("id").agg(F.sum(F.log2("count")).alias("weight"))
-    typical = (large.select("node", "id").join(weight, "id")
-               .groupBy("node", F.pmod(F.xxhash64("id"), F.lit(TYPICAL)))
-               .agg(F.max_by("id", F.struct("weight", "id")).alias("other")))
-    stars = (large.select("node", "id").join(typical, "node").where("id <> other")
-             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    met = (stars.join(mins.toDF("a", "mins_a"), "a").join(mins.toDF("b", "mins_b"), "b")
-           .select(F.array(F.struct(F.col("a").alias("id"), F.col("mins_a").alias("mins")),
-                           F.struct(F.col("b").alias("id"), F.col("mins_b").alias("mins"))).alias("members")))
-    return pairs.union(similar_within(met, kind, least)).distinct()
+            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            taken = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
+            rare = [s[np.lexsort((s, table[s % np.uint64(SLOTS)]))[:n]] for s, n in zip(sets, taken)]
+            rest = [np.arange(size, size - n, -1) for size, n in zip(sizes, taken)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(np.repeat(np.arange(len(sets)), taken))),
+                 pa.array(np.concatenate([np.empty(0, np.uint64), *rare]).view(np.int64)),
+                 pa.array(np.repeat(sizes, taken)), pa.array(np.concatenate([np.empty(0, np.int64), *rest]))],
+                names=["id", "shingle", "size", "rest"])
+
+    return texts.select("id", "text").mapInArrow(run, f"id {kind}, shingle long, size long, rest long")
+
+
+def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rows`` with the class of their ``id``; a document without links is its own."""
+    return rows.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
+
+
+def sharing_rare(texts: DataFrame, classes: DataFrame, kind: str, words: int, percent: int) -> DataFrame:
+    """All pairs of different classes that may be similar by a rare shingle they share.
+
+    Take the rarest shingle that two similar texts share: all they have in common
+    is among the ``rest`` of both. That rules out texts which share only what a
+    crowd shares. In a shingle's largest class no two members are compared.
+    """
+    rare = reliable(with_class(rarest_shingles(texts, kind, words, percent), classes))
+    shared = (rare.groupBy("shingle", "class").count().groupBy("shingle")
+              .agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes"))
+              .where("classes > 1").drop("classes"))
+    rare = reliable(rare.join(shared, "shingle").withColumn("main", F.col("class") == F.col("largest")).drop("largest"))
+    shorter = rare.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+    longer = rare.withColumn("with_main", F.explode(F.when(F.col("main"), F.array(F.lit(False)))
+                                                    .otherwise(F.array(F.lit(False), F.lit(True)))))
+    s, o = shorter.alias("s"), longer.alias("o")
+    return s.join(o, (F.col("s.shingle") == F.col("o.shingle")) & (F.col("s.main") == F.col("o.with_main"))
+                  & (F.col("s.class") != F.col("o.class")) & (F.col("s.size") <= F.col("o.size"))
+                  & ((100 + percent) * F.least("s.rest", "o.rest") >= percent * (F.col("s.size") + F.col("o.size")))
+                  ).select(F.least("s.id", "o.id").alias("a"), F.greatest("s.id", "o.id").alias("b"))
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int,
@@ -272,21 +261,41 @@ def confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int,
             .mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
-def linked_classes(pairs: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The components of the pairs that ``confirm`` accepts: ``id``, ``component``.
+def across(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose documents are not in one class yet."""
+    known = {end: classes.toDF(end, f"class_{end}") for end in "ab"}
+    return pairs.join(known["a"], "a", "left").join(known["b"], "b", "left").where(
+        F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+
+
+def linked_classes(single: DataFrame, texts: DataFrame, kind: str, words: int, percent: int,
+                   confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The components of all links: ``id``, ``component``.
 
     In a group of copies the pairs grow with the square of its size. So each
-    document is compared with its partner of the smallest id first. What these links
-    connect is one class already, and only pairs across classes are compared then.
+    document is first compared with one other, and then only across the classes
+    that these links connect.
     """
+    placed = reliable(places(single, kind, trees_for(percent)))
+    sizes = placed.groupBy("node").agg(F.count("*").alias("count"), F.min("id").alias("first")).where("count > 1")
+    placed = reliable(placed.join(sizes, "node"))
+    nearest = (placed.where("id <> first").groupBy("id", "first").count()
+               .groupBy("id").agg(F.max_by("first", F.struct("count", "first")).alias("first")))
+    links = reliable(confirm(reliable(nearest.select(F.col("first").alias("a"), F.col("id").alias("b")))))
+    classes = components(links)
+
+    members = with_class(placed.where(F.col("count") <= SMALL_NODE).select("node", "id"), classes).join(single.select("id", "mins"), "id")
+    groups = members.groupBy("node").agg(F.collect_list(F.struct("id", "class", "mins")).alias("members"))
+    crowded = placed.where(F.col("count") > SMALL_NODE).select("id").distinct()
+    pairs = reliable(similar_within(groups.select("members"), kind, percent / 100 - MARGIN).union(
+        sharing_rare(reliable(texts.join(crowded, "id", "left_semi")), classes, kind, words, percent)).distinct())
+
     both = pairs.union(pairs.select("b", "a"))
     chosen = both.groupBy("a").agg(F.min("b").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    first = reliable(confirm(reliable(chosen.distinct())))
-    classes = components(first)
-    known = {end: classes.select(F.col("id").alias(end), F.col("component").alias(f"class_{end}")) for end in "ab"}
-    across = pairs.join(chosen, ["a", "b"], "left_anti").join(known["a"], "a", "left").join(known["b"], "b", "left").where(
-        F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-    return components(first.union(confirm(reliable(across))))
+    chosen = reliable(chosen.distinct())
+    links = reliable(links.union(confirm(chosen)))
+    left = across(pairs.join(chosen, ["a", "b"], "left_anti"), components(links))
+    return components(links.union(confirm(reliable(left))))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -320,8 +329,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, id_
     grouped = reliable(described.join(firsts, key, "left").withColumn("first", F.coalesce("first", "id")))
     single = grouped.where("id = first and n_shingles > 0").select("id", "mins").dropDuplicates(["id"])
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    pairs = reliable(candidates(single, texts, kind, words, percent))
-    labels = linked_classes(pairs, lambda some: confirmed(some, documents, words, percent, id_column, text_column))
+    labels = linked_classes(single, texts, kind, words, percent,
+                            lambda some: confirmed(some, documents, words, percent, id_column, text_column))
     return (grouped.join(labels.toDF("first", "component"), "first", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.coalesce("component", "first").alias("component_id"))

@@ -75,6 +75,23 @@ def test_twins_in_a_crowd_that_shares_boilerplate_are_linked(spark):
     assert {(r.component_id, r.doc_id) for r in rows if not r.kept} == linked
 
 
+def test_twins_are_linked_where_every_word_is_common(spark):
+    draw, pool = random.Random(5), [f"word{k}" for k in range(200)]
+    sets = [set(draw.sample(pool, 180)) for _ in range(200)]
+    for k in range(60):
+        gone = draw.sample(sorted(sets[k]), 12)
+        sets.append(sets[k] - set(gone) | set(draw.sample(sorted(set(pool) - sets[k]), 12)))
+    group = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    texts = frame(spark, [" ".join(sorted(s)) for s in sets])
+    rows = near_duplicates.near_duplicates(texts, words=1, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+
+
 def test_token_counts_equal_the_library(spark, model_file):
     texts = ODD_TEXTS + [prose(1), "Zürich, 12.5 km; naïve café"]
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
