@@ -13,7 +13,7 @@ confirmed on the full sets, and confirmed links are followed to components.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import ceil, log
 
 import numpy as np
@@ -163,18 +163,29 @@ def similar_within(groups: DataFrame, kind: str, least: float) -> DataFrame:
     return groups.mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def commonness(texts: DataFrame, words: int) -> np.ndarray:
-    """How common shingles are, on a logarithmic scale, by hash modulo ``SLOTS``;
-    0 for those in few texts. Shingles that share an entry get the larger value."""
+def sets_of(texts: DataFrame, kind: str, words: int) -> DataFrame:
+    """The whole shingle set of each text: ``id, shingles``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()], words)
-            shingle, count = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(count, pa.int64())],
-                                             names=["shingle", "count"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "shingles"])
+
+    return texts.select("id", "text").mapInArrow(run, f"id {kind}, shingles binary")
+
 
-    counts = texts.select("text").mapInArrow(run, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
+def commonness(sets: DataFrame) -> np.ndarray:
+    """How common shingles are, on a logarithmic scale, by hash modulo ``SLOTS``;
+    0 for those in few sets. Shingles that share an entry get the larger value."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            every = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.int64)
+            shingle, count = np.unique(every, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingle), pa.array(count, pa.int64())], names=["shingle", "count"])
+
+    counts = sets.select("shingles").mapInArrow(run, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
     levels = (counts.where(F.col("count") > SMALL_NODE)
               .groupBy(F.pmod("shingle", F.lit(SLOTS)).cast("int").alias("slot"))
               .agg(F.max(F.round(4 * F.log2("count"))).cast("short").alias("level"))).toArrow()
@@ -183,28 +194,28 @@ def commonness(texts: DataFrame, words: int) -> np.ndarray:
     return table
 
 
-def rarest_shingles(texts: DataFrame, kind: str, words: int, percent: int) -> DataFrame:
-    """Each text's rarest shingles, so many that two similar texts have one in common.
+def rarest_shingles(sets: DataFrame, kind: str, percent: int) -> DataFrame:
+    """Each set's rarest shingles, so many that two similar sets have one in common.
 
-    ``size`` is the size of the text's set and ``rest`` how many of its shingles
+    ``size`` is the size of the set and ``rest`` how many of its shingles
     are at least as common as this one, itself included.
     """
-    table = commonness(texts, words)
+    table = commonness(sets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()], words)
-            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            found = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
+            sizes = np.array([len(s) for s in found], dtype=np.int64)
             taken = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
-            rare = [s[np.lexsort((s, table[s % np.uint64(SLOTS)]))[:n]] for s, n in zip(sets, taken)]
+            rare = [s[np.lexsort((s, table[s % np.uint64(SLOTS)]))[:n]] for s, n in zip(found, taken)]
             rest = [np.arange(size, size - n, -1) for size, n in zip(sizes, taken)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(np.repeat(np.arange(len(sets)), taken))),
+                [batch.column("id").take(pa.array(np.repeat(np.arange(len(found)), taken))),
                  pa.array(np.concatenate([np.empty(0, np.uint64), *rare]).view(np.int64)),
                  pa.array(np.repeat(sizes, taken)), pa.array(np.concatenate([np.empty(0, np.int64), *rest]))],
                 names=["id", "shingle", "size", "rest"])
 
-    return texts.select("id", "text").mapInArrow(run, f"id {kind}, shingle long, size long, rest long")
+    return sets.mapInArrow(run, f"id {kind}, shingle long, size long, rest long")
 
 
 def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -212,14 +223,14 @@ def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes.toDF("id", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
 
 
-def sharing_rare(texts: DataFrame, classes: DataFrame, kind: str, words: int, percent: int) -> DataFrame:
+def sharing_rare(sets: DataFrame, classes: DataFrame, kind: str, percent: int) -> DataFrame:
     """All pairs of different classes that may be similar by a rare shingle they share.
 
-    Take the rarest shingle that two similar texts share: all they have in common
-    is among the ``rest`` of both. That rules out texts which share only what a
+    Take the rarest shingle that two similar sets share: all they have in common
+    is among the ``rest`` of both. That rules out sets which share only what a
     crowd shares. In a shingle's largest class no two members are compared.
     """
-    rare = reliable(with_class(rarest_shingles(texts, kind, words, percent), classes))
+    rare = reliable(with_class(rarest_shingles(sets, kind, percent), classes))
     shared = (rare.groupBy("shingle", "class").count().groupBy("shingle")
               .agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes"))
               .where("classes > 1").drop("classes"))
@@ -234,18 +245,8 @@ def sharing_rare(texts: DataFrame, classes: DataFrame, kind: str, words: int, pe
                   ).select(F.least("s.id", "o.id").alias("a"), F.greatest("s.id", "o.id").alias("b"))
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int,
-              id_column: str, text_column: str) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, kind: str, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` of their union."""
-    kind = documents.schema[id_column].dataType.simpleString()
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(needed, "id", "left_semi")
-
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()], words)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,7 +257,6 @@ def confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int,
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = reliable(texts.mapInArrow(to_sets, f"id {kind}, shingles binary").dropDuplicates(["id"]))
     return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .mapInArrow(compare, f"a {kind}, b {kind}"))
 
@@ -268,34 +268,36 @@ def across(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
 
 
-def linked_classes(single: DataFrame, texts: DataFrame, kind: str, words: int, percent: int,
-                   confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_classes(single: DataFrame, texts: DataFrame, kind: str, words: int, percent: int) -> DataFrame:
     """The components of all links: ``id``, ``component``.
 
     In a group of copies the pairs grow with the square of its size. So each
     document is first compared with one other, and then only across the classes
     that these links connect.
     """
-    placed = reliable(places(single, kind, trees_for(percent)))
+    placed = places(single, kind, trees_for(percent))
     sizes = placed.groupBy("node").agg(F.count("*").alias("count"), F.min("id").alias("first")).where("count > 1")
     placed = reliable(placed.join(sizes, "node"))
+    met = texts.join(placed.select("id").distinct(), "id", "left_semi")
+    sets = reliable(sets_of(met, kind, words).dropDuplicates(["id"]))
     nearest = (placed.where("id <> first").groupBy("id", "first").count()
                .groupBy("id").agg(F.max_by("first", F.struct("count", "first")).alias("first")))
-    links = reliable(confirm(reliable(nearest.select(F.col("first").alias("a"), F.col("id").alias("b")))))
+    nearest = nearest.select(F.col("first").alias("a"), F.col("id").alias("b"))
+    links = reliable(confirmed(nearest, sets, kind, percent))
     classes = components(links)
 
     members = with_class(placed.where(F.col("count") <= SMALL_NODE).select("node", "id"), classes).join(single.select("id", "mins"), "id")
     groups = members.groupBy("node").agg(F.collect_list(F.struct("id", "class", "mins")).alias("members"))
     crowded = placed.where(F.col("count") > SMALL_NODE).select("id").distinct()
     pairs = reliable(similar_within(groups.select("members"), kind, percent / 100 - MARGIN).union(
-        sharing_rare(reliable(texts.join(crowded, "id", "left_semi")), classes, kind, words, percent)).distinct())
+        sharing_rare(sets.join(crowded, "id", "left_semi"), classes, kind, percent)).distinct())
 
     both = pairs.union(pairs.select("b", "a"))
     chosen = both.groupBy("a").agg(F.min("b").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     chosen = reliable(chosen.distinct())
-    links = reliable(links.union(confirm(chosen)))
+    links = reliable(links.union(confirmed(chosen, sets, kind, percent)))
     left = across(pairs.join(chosen, ["a", "b"], "left_anti"), components(links))
-    return components(links.union(confirm(reliable(left))))
+    return components(links.union(confirmed(left, sets, kind, percent)))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -329,8 +331,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, id_
     grouped = reliable(described.join(firsts, key, "left").withColumn("first", F.coalesce("first", "id")))
     single = grouped.where("id = first and n_shingles > 0").select("id", "mins").dropDuplicates(["id"])
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    labels = linked_classes(single, texts, kind, words, percent,
-                            lambda some: confirmed(some, documents, words, percent, id_column, text_column))
+    labels = linked_classes(single, texts, kind, words, percent)
     return (grouped.join(labels.toDF("first", "component"), "first", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.coalesce("component", "first").alias("component_id"))
