@@ -10,7 +10,8 @@ from starload import jobs
 from starload.functions import dates
 from starload.operators import quality
 from starload.operators.dedup import load_candidates
-from starload.operators.staging import accepted_lines, candidate_lines, stage
+from starload.operators.facts import append_status, conflicting_orders
+from starload.operators.staging import accepted_lines, candidate_lines, number_records, stage
 from starload.runtime import consecutive_index
 from starload.sources.landed import raw_lines_from_folder
 from tests.builders import STD, line, write_inbox
@@ -218,6 +219,29 @@ def test_record_numbers_match_brute_force_with_small_buckets(spark, monkeypatch)
         assert {(f, n): by_run[(f, n)] for _, n, f in mine} == {(f, n): i for i, (_, n, f) in enumerate(mine)}
 
 
+def test_lines_are_numbered_without_moving_them(spark):
+    lines = [("b.csv", 1), ("b.csv", 64), ("b.csv", 65), ("b.csv", 70_000), ("a.csv", 2), ("a.csv", 4096), ("a.csv", 4097)]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint")
+    numbered = number_records(df)
+    assert [(r.file_name, r.line_no) for r in numbered.orderBy("RecordId").collect()] == sorted(lines)
+    assert "Window" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+
+    twice = number_records(df.union(df)).orderBy("RecordId").collect()
+    assert [r.RecordId for r in twice] == list(range(14))
+    assert [(r.file_name, r.line_no) for r in twice] == sorted(lines * 2)
+
+
+def test_conflicting_orders_are_those_of_the_append_status(spark):
+    schema = "order_number string, unit_price double, product_quantity bigint, total_price double"
+    stored = spark.createDataFrame([("a", 1.0, 1, 1.0), ("b", 1.0, 1, 1.0), ("c", None, 1, 1.0), ("d", None, 2, None)], schema)
+    new = spark.createDataFrame([("a", 1.001, 1, 1.0), ("b", 1.0, 2, 1.0), ("c", 1.0, 1, 1.0), ("d", None, 2, None),
+                                 ("e", 1.0, 1, 2.0), ("e", 1.0, 1, 3.0)], schema)
+    typed = stored.withColumns({c: F.col(c).cast("decimal(10,2)") for c in ("unit_price", "total_price")})
+    expected = append_status(typed, new).where("status = 'conflict'").select("order_number")
+    found = sorted(r.order_number for r in conflicting_orders(typed, new).collect())
+    assert found == sorted(r.order_number for r in expected.collect()) == ["b", "c", "e"]
+
+
 def test_fresh_star_revenue_matches_reference_sql_on_loaded_runs(spark, data_dir):
     import os
 
