@@ -11,6 +11,7 @@ from starload.functions import dates
 from starload.operators import quality
 from starload.operators.dedup import load_candidates
 from starload.operators.facts import append_status, conflicting_orders
+from starload.operators.reports import table_difference
 from starload.operators.staging import accepted_lines, candidate_lines, number_records, stage
 from starload.runtime import consecutive_index
 from starload.sources.landed import raw_lines_from_folder
@@ -322,3 +323,13 @@ def test_facts_are_collapsed_without_sorting(spark, capsys):
     facts.explain()
     assert "SortAggregate" not in capsys.readouterr().out
     assert facts.count() == 1
+
+
+def test_a_run_loaded_twice_changes_nothing_and_differences_are_counted(spark):
+    folder = write_inbox(spark, [("a.csv", 1, STD, "utf-8", [line("PO1-1"), line("PO1-2", product="Drum")])])
+    rows = _rows(jobs.replay_batch_idempotent(spark, folder), "batch_no", "table", "rows_first", "rows_second", "changed")
+    assert rows == [(1, "dim_clients", 1, 1, 0), (1, "dim_payment", 1, 1, 0), (1, "dim_products", 2, 2, 0),
+                    (1, "fact_orders", 2, 2, 0)]
+
+    first, second = (spark.createDataFrame(x, "k int") for x in ([(1,), (1,), (None,)], [(1,), (None,), (2,)]))
+    assert tuple(table_difference(first, second).first()) == (3, 3, 2)
