@@ -31,7 +31,8 @@ def load_inbox(saved: SavedWarehouse, inbox_dir: str, processed_dir: str, manife
     if there.isEmpty():
         return False
     files = inbox.files_with_headers(inbox.list_files(saved.spark, inbox_dir, "*"), manifest)
-    raw = inbox.raw_lines(saved.spark, inbox_dir, manifest, files).withColumn("batch_no", F.lit(run))
+    raw = materialize(inbox.raw_lines(saved.spark, inbox_dir, manifest, files), "raw_lines").withColumn(
+        "batch_no", F.lit(run))
     listed = there.join(files.select("file_name", F.col("fields").alias("layout")), "file_name", "left").withColumn(
         "batch_no", F.lit(run))
     outcome = saved.load(R.prepare_inbox(raw, R.manifest_of(listed)), [run], run, load_ts)
